@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import aggregates as agg
-from tripflow.operators import geo, quality, quantiles
+from tripflow.functions.columns import percent
+from tripflow.operators import geo, models, quality, quantiles, whatif
 from tripflow.operators.cleaning import rejected_trips as _rejected
 from tripflow.operators.cleaning import valid_trips as _valid
 from tripflow.operators.features import trip_features as _features
 from tripflow.operators.features import training_table
-from tripflow.plans import batch
+from tripflow.plans import batch, refresh, training
 from tripflow.sources.tables import (
     read_datasets,
+    read_quote_requests,
     read_silver,
     read_zone_points,
     read_zones,
@@ -273,3 +275,181 @@ def approx_fleet_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of fare, duration and distance per fleet."""
     return quantiles.fleet_deciles(_silver(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- Models
+
+
+def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows on the training and the test side of the seeded 80/20 split."""
+    table = training_table(_trip_features(spark, data_dir))
+    return models.with_split(table).groupBy("side").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with each feature centred and scaled by the table's mean and sample stddev."""
+    return models.standardized_features(training_table(_trip_features(spark, data_dir)))
+
+
+def train_trip_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, evaluate and store the fare and duration models; one metrics row per label."""
+    return training.train_models(spark, lakehouse(spark, data_dir))
+
+
+def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Gold training row scored with the stored models, floors applied."""
+    lake = lakehouse(spark, data_dir)
+    fare_model, duration_model = training.stored_models(spark, lake)
+    table = batch.gold(spark, lake, batch.GOLD_FEATURES)
+    return models.score_trips(table, fare_model, duration_model)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch cleaning, Gold build and model training in order; one status row per stage."""
+    return refresh.full_refresh(spark, lakehouse(spark, data_dir))
+
+
+# ---------------------------------------------------------------- What-if requests
+
+
+def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = lakehouse(spark, data_dir)
+    zones = _zones(spark, data_dir)
+    requests = read_quote_requests(spark, lake.input("quote_requests"))
+    return whatif.validate_requests(whatif.resolve_request_zones(requests, zones), zones)
+
+
+def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.gold(spark, lakehouse(spark, data_dir), batch.GOLD_ROUTES)
+
+
+def _valid_with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = whatif.valid_requests(_checked_requests(spark, data_dir))
+    return whatif.with_route_distance(valid, _routes(spark, data_dir))
+
+
+def _quarantine_requests(spark: SparkSession, data_dir: str, checked: DataFrame) -> DataFrame:
+    lake = lakehouse(spark, data_dir)
+    whatif.invalid_requests(checked).write.mode("overwrite").parquet(lake.request_quarantine_path)
+    return spark.read.schema("request_id bigint, reasons array<string>").parquet(lake.request_quarantine_path)
+
+
+def resolve_request_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone ids and boroughs of every request's origin and destination names."""
+    lake = lakehouse(spark, data_dir)
+    requests = read_quote_requests(spark, lake.input("quote_requests"))
+    return whatif.resolve_request_zones(requests, _zones(spark, data_dir)).select(
+        "request_id", "PULocationID", "PUBorough", "DOLocationID", "DOBorough"
+    )
+
+
+def invalid_quote_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine requests that cannot be answered, with every reason; returns the quarantine table."""
+    return _quarantine_requests(spark, data_dir, _checked_requests(spark, data_dir))
+
+
+def request_route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's trip distance from route means, or the five-mile fallback."""
+    return _valid_with_distance(spark, data_dir).select(
+        "request_id", "PULocationID", "DOLocationID", "trip_distance", "dist_est", "dist_km"
+    )
+
+
+def request_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin borough, valid requests with a known route distance and with the fallback."""
+    return (
+        _valid_with_distance(spark, data_dir)
+        .groupBy("PUBorough")
+        .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if("dist_est").alias("n_fallback"))
+        .withColumn("fallback_pct", percent("n_fallback", "n_requests"))
+    )
+
+
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = whatif.valid_requests(_checked_requests(spark, data_dir))
+    return whatif.destination_candidates(valid, _zones(spark, data_dir), _routes(spark, data_dir))
+
+
+def destination_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every possible destination of each valid request, within its borough filter, with route distance."""
+    return _candidates(spark, data_dir).select(
+        "request_id", "DOLocationID", "Zone", "Borough", "trip_distance", "dist_est"
+    )
+
+
+def _models(spark: SparkSession, data_dir: str):
+    return training.stored_models(spark, lakehouse(spark, data_dir))
+
+
+def hourly_fare_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's predicted fare and duration at every hour of the day."""
+    fare_model, duration_model = _models(spark, data_dir)
+    scen = whatif.scenarios(_valid_with_distance(spark, data_dir))
+    return whatif.hourly_sweep(scen, fare_model, duration_model).select(
+        "request_id", "hour", "pred_fare", "pred_duration"
+    )
+
+
+def weekday_fare_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's predicted fare and duration on every weekday at its own hour."""
+    fare_model, duration_model = _models(spark, data_dir)
+    scen = whatif.scenarios(_valid_with_distance(spark, data_dir))
+    return whatif.weekday_sweep(scen, fare_model, duration_model).select(
+        "request_id", "day_order", "day_of_week", "is_weekend", "pred_fare", "pred_duration"
+    )
+
+
+def _daily_quotes(spark: SparkSession, data_dir: str, keys) -> DataFrame:
+    fare_model, duration_model = _models(spark, data_dir)
+    req = _valid_with_distance(spark, data_dir)
+    sweep = whatif.hourly_sweep(req.select(*dict.fromkeys((*whatif.SCENARIO_COLUMNS, *keys))), fare_model, duration_model)
+    return whatif.daily_quotes(sweep, keys)
+
+
+def trip_quote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's fare and duration at its hour, cost per km and average speed."""
+    quotes = whatif.trip_quote(_daily_quotes(spark, data_dir, ("request_id", "dist_km")))
+    return quotes.select("request_id", "fare", "duration_min", "dist_km", "usd_per_km", "speed_kmh")
+
+
+def quote_vs_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote against the request's 24-hour mean, labelled good, bad or neutral."""
+    return whatif.compare_with_daily_average(_daily_quotes(spark, data_dir, ("request_id",)))
+
+
+def route_whatif_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The what-if job: quarantine invalid requests, then quote every valid one and compare it with its day."""
+    checked = _checked_requests(spark, data_dir)
+    _quarantine_requests(spark, data_dir, checked)
+    keys = ("request_id", "PULocationID", "PUBorough", "DOLocationID", "DOBorough", "trip_distance", "dist_km", "dist_est")
+    fare_model, duration_model = _models(spark, data_dir)
+    req = whatif.with_route_distance(whatif.valid_requests(checked), _routes(spark, data_dir))
+    sweep = whatif.hourly_sweep(req.select(*dict.fromkeys((*whatif.SCENARIO_COLUMNS, *keys))), fare_model, duration_model)
+    quotes = whatif.trip_quote(whatif.daily_quotes(sweep, keys))
+    return quotes.select(
+        *keys[:-3],
+        "trip_distance",
+        "dist_km",
+        "dist_est",
+        "fare",
+        "duration_min",
+        "usd_per_km",
+        "speed_kmh",
+        whatif.signal(F.col("fare") - F.col("ref_fare"), F.col("ref_fare")).alias("fare_signal"),
+        whatif.signal(F.col("duration_min") - F.col("ref_duration"), F.col("ref_duration")).alias("duration_signal"),
+    )
+
+
+def destination_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cheapest and five priciest destinations of each valid request."""
+    fare_model, _ = _models(spark, data_dir)
+    return whatif.rank_destinations(_candidates(spark, data_dir), fare_model)
+
+
+def best_time_to_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's cheapest hour of the day and cheapest weekday."""
+    fare_model, duration_model = _models(spark, data_dir)
+    scen = whatif.scenarios(_valid_with_distance(spark, data_dir))
+    hours = whatif.score_scenarios(whatif.hourly_scenarios(scen), fare_model, None)
+    days = whatif.score_scenarios(whatif.weekday_scenarios(scen), fare_model, None)
+    return whatif.cheapest_times(hours, days)
