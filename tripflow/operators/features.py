@@ -39,9 +39,17 @@ def per_km_ratios(df: DataFrame) -> DataFrame:
     )
 
 
+TRIP_FEATURE_COLUMNS = (
+    "fleet", "month", "VendorID", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID",
+    "PUBorough", "DOBorough", "PUZone", "DOZone", "trip_distance", "fare_amount", "total_amount",
+    "passenger_count", "payment_type", "duration_min", "hour", "day_of_week", "month_num", "is_weekend",
+    "fleet_int", "usd_per_km", "min_per_km",
+)
+
+
 def trip_features(silver: DataFrame) -> DataFrame:
     """Every Silver row with calendar features, the fleet flag and both ratios."""
-    return per_km_ratios(fleet_indicator(calendar_features(silver)))
+    return per_km_ratios(fleet_indicator(calendar_features(silver))).select(*TRIP_FEATURE_COLUMNS)
 
 
 def training_table(features: DataFrame) -> DataFrame:
