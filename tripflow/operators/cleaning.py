@@ -102,11 +102,12 @@ def normalized_raw_trips(datasets: DataFrame, trips_by_fleet: Mapping[str, DataF
     )
 
 
-def rule_checks(rules: CleaningRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
-    """Each rule's name and the predicate a valid row satisfies.
+def rule_predicates(rules: CleaningRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
+    """Each rule's name and the predicate a valid row satisfies; null when an operand is null.
 
-    Bounds are inclusive; a null operand makes the predicate false, and a NaN
-    distance or fare fails explicitly.
+    Bounds are inclusive and a NaN distance or fare fails explicitly. Kept
+    as plain comparisons so the optimizer can push the column bounds into
+    the Parquet scan.
     """
     dist = F.col("trip_distance")
     fare = F.col("fare_amount")
@@ -115,7 +116,7 @@ def rule_checks(rules: CleaningRules = DEFAULT_RULES) -> list[tuple[str, Column]
     do = F.col("DOLocationID")
     pick = F.col("pickup_datetime")
     drop = F.col("dropoff_datetime")
-    checks = [
+    return [
         ("distance", dist.between(rules.min_distance_miles, rules.max_distance_miles) & ~F.isnan(dist)),
         ("fare", fare.between(rules.min_fare_usd, rules.max_fare_usd) & ~F.isnan(fare)),
         ("duration", dur.between(rules.min_duration_min, rules.max_duration_min)),
@@ -126,17 +127,30 @@ def rule_checks(rules: CleaningRules = DEFAULT_RULES) -> list[tuple[str, Column]
         ("dropoff_time", drop.isNotNull()),
         ("time_order", pick < drop),
     ]
-    return [(name, F.coalesce(pred, F.lit(False))) for name, pred in checks]
+
+
+def rule_checks(rules: CleaningRules = DEFAULT_RULES) -> list[tuple[str, Column]]:
+    """Each rule's name and a never-null flag: true when the row passes, false otherwise (also for null operands)."""
+    return [(name, F.coalesce(pred, F.lit(False))) for name, pred in rule_predicates(rules)]
 
 
 def is_valid(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    """True when a row passes all nine rules."""
+    """True when a row passes all nine rules; false or null otherwise.
+
+    Use it as a filter (where null drops the row) or inside ``count_if``;
+    use :func:`valid_flag` where a never-null boolean is needed.
+    """
     out = None
-    for _, pred in rule_checks(rules):
+    for _, pred in rule_predicates(rules):
         out = pred if out is None else out & pred
     return out
 
 
+def valid_flag(rules: CleaningRules = DEFAULT_RULES) -> Column:
+    """Never-null validity flag."""
+    return F.coalesce(is_valid(rules), F.lit(False))
+
+
 def valid_trips(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Rows that pass all nine rules, each repeated row judged alone."""
     return df.filter(is_valid(rules))
@@ -151,4 +165,4 @@ def failed_rules(rules: CleaningRules = DEFAULT_RULES) -> Column:
 
 def rejected_trips(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Rows that fail at least one rule, with ``failed_rules`` naming each broken rule."""
-    return df.filter(~is_valid(rules)).withColumn("failed_rules", failed_rules(rules))
+    return df.filter(~valid_flag(rules)).withColumn("failed_rules", failed_rules(rules))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.config import DEFAULT_RULES, CleaningRules
 from tripflow.functions.columns import event_time, per_km, wall_clock
-from tripflow.operators.cleaning import FLEET_TIME_COLUMNS, is_valid, normalize_fleet, trip_duration
+from tripflow.operators.cleaning import FLEET_TIME_COLUMNS, is_valid, normalize_fleet, trip_duration, valid_flag
 from tripflow.operators.features import calendar_features, fleet_indicator
 from tripflow.sources.schemas import YELLOW_SCHEMA
 
@@ -175,7 +175,7 @@ def start_file_audit(
     they are written under the batch id (replaced on replay) and no
     streaming state is needed.
     """
-    flagged = trip_duration(normalize_fleet(stream, fleet)).withColumn("_valid", is_valid(rules))
+    flagged = trip_duration(normalize_fleet(stream, fleet)).withColumn("_valid", valid_flag(rules))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("arrival_file").agg(
