@@ -132,6 +132,23 @@ def valid_requests(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("reasons") == 0).drop("reasons")
 
 
+def spread_by_request(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition requests by ``request_id`` before they are expanded into scenarios.
+
+    Each request becomes 7, 24 or a few hundred scored rows, so the
+    expansion must not inherit the partitioning of a small request file.
+    An explicit partition count keeps adaptive execution from merging the
+    (small) request shuffle back into one task, and the later per-request
+    windows and aggregations reuse this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    if partitions is None:
+        conf = spark.conf.get("spark.sql.shuffle.partitions")
+        configured = int(conf) if conf and conf.isdigit() else 0
+        partitions = max(configured, spark.sparkContext.defaultParallelism)
+    return df.repartition(partitions, "request_id")
+
+
 def _route_lookup(routes: DataFrame) -> DataFrame:
     return broadcast_if_small(routes.select("PULocationID", "DOLocationID", F.col("dist_media_miles").alias("_route_miles")))
 

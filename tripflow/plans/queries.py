@@ -325,7 +325,7 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _valid_with_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = whatif.valid_requests(_checked_requests(spark, data_dir))
-    return whatif.with_route_distance(valid, _routes(spark, data_dir))
+    return whatif.spread_by_request(whatif.with_route_distance(valid, _routes(spark, data_dir)))
 
 
 def _quarantine_requests(spark: SparkSession, data_dir: str, checked: DataFrame) -> DataFrame:
@@ -366,7 +366,7 @@ def request_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = whatif.valid_requests(_checked_requests(spark, data_dir))
+    valid = whatif.spread_by_request(whatif.valid_requests(_checked_requests(spark, data_dir)))
     return whatif.destination_candidates(valid, _zones(spark, data_dir), _routes(spark, data_dir))
 
 
@@ -423,7 +423,7 @@ def route_whatif_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     _quarantine_requests(spark, data_dir, checked)
     keys = ("request_id", "PULocationID", "PUBorough", "DOLocationID", "DOBorough", "trip_distance", "dist_km", "dist_est")
     fare_model, duration_model = _models(spark, data_dir)
-    req = whatif.with_route_distance(whatif.valid_requests(checked), _routes(spark, data_dir))
+    req = whatif.spread_by_request(whatif.with_route_distance(whatif.valid_requests(checked), _routes(spark, data_dir)))
     sweep = whatif.hourly_sweep(req.select(*dict.fromkeys((*whatif.SCENARIO_COLUMNS, *keys))), fare_model, duration_model)
     quotes = whatif.trip_quote(whatif.daily_quotes(sweep, keys))
     return quotes.select(

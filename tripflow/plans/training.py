@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +37,23 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
     split, train, test = split_train_test(table, params)
     try:
         sides = {r["side"]: r["n"] for r in split.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-        parts = []
-        for label in LABELS:
+        def fit_and_score(label: str) -> DataFrame:
             model = fit_regressor(train, label, params)
             persist_model(model, lake.model_path(label))
-            parts.append(
-                regression_metrics(model.transform(test), label).select(
-                    F.lit(label).alias("label"),
-                    F.lit(sides.get(TRAIN, 0)).cast("long").alias("n_train"),
-                    F.lit(sides.get(TEST, 0)).cast("long").alias("n_test"),
-                    "rmse",
-                    "mae",
-                    "r2",
-                )
+            return regression_metrics(model.transform(test), label).select(
+                F.lit(label).alias("label"),
+                F.lit(sides.get(TRAIN, 0)).cast("long").alias("n_train"),
+                F.lit(sides.get(TEST, 0)).cast("long").alias("n_test"),
+                "rmse",
+                "mae",
+                "r2",
             )
+
+        # The labels are fitted concurrently: each boosting round is a chain
+        # of small jobs, and two chains keep the executors busy while either
+        # one waits on the driver.
+        with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+            parts = list(pool.map(fit_and_score, LABELS))
         metrics = parts[0]
         for p in parts[1:]:
             metrics = metrics.unionByName(p)
