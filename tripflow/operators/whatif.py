@@ -252,14 +252,15 @@ def trip_quote(quotes: DataFrame) -> DataFrame:
     )
 
 
-def signal(diff: Column, ref: Column) -> Column:
-    """``neutral`` for a change under 1% of the reference (at least 0.01), else ``good`` when lower, ``bad`` when higher."""
+def signal(diff: Column, ref: Column, lower_better: bool = True) -> Column:
+    """``neutral`` for a change under 1% of the reference (at least 0.01); otherwise ``good`` or ``bad``.
+
+    With ``lower_better`` a decrease is good and an increase bad; without it
+    the labels swap.
+    """
     neutral = F.abs(diff) < F.lit(0.01) * F.greatest(F.abs(ref), F.lit(0.01))
-    return (
-        F.when(neutral, F.lit("neutral"))
-        .when(diff < 0, F.lit("good"))
-        .when(diff > 0, F.lit("bad"))
-    )
+    down, up = ("good", "bad") if lower_better else ("bad", "good")
+    return F.when(neutral, F.lit("neutral")).when(diff < 0, F.lit(down)).when(diff > 0, F.lit(up))
 
 
 def compare_with_daily_average(quotes: DataFrame) -> DataFrame:

@@ -28,11 +28,10 @@ from tripflow.sources.tables import (
 )
 from tripflow.workspace import Lakehouse
 
-# Gold table names and the number of files the training table is spread over.
+# Gold table names.
 GOLD_FEATURES = "features"
 GOLD_ROUTES = "dist_media"
 GOLD_HOURLY = "agg_hourly"
-FEATURE_FILES = 8
 
 
 def bronze_inputs(spark: SparkSession, lake: Lakehouse) -> dict[str, DataFrame]:
@@ -112,17 +111,19 @@ def silver(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     return read_silver(spark, lake.silver_path)
 
 
-def silver_to_gold(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+def silver_to_gold(spark: SparkSession, lake: Lakehouse, feature_files: int | None = None) -> DataFrame:
     """Write the three Gold tables from Silver and report each layer's row count.
 
     Each write scans Silver for its own columns only; the counts are taken
-    from the tables read back.
+    from the tables read back. The training table's file count follows the
+    data unless ``feature_files`` fixes it; the two aggregates are small
+    enough for one file each.
     """
     s = silver(spark, lake)
     features = trip_features(s)
-    write_gold(training_table(features), lake.gold_path(GOLD_FEATURES), FEATURE_FILES)
+    write_gold(training_table(features), lake.gold_path(GOLD_FEATURES), feature_files)
     write_gold(route_stats(s), lake.gold_path(GOLD_ROUTES))
-    write_gold(hourly_kpis(s), lake.gold_path(GOLD_HOURLY))
+    write_gold(hourly_kpis(s), lake.gold_path(GOLD_HOURLY), 1)
     with lake.lock:
         lake.built.add("gold")
     return layer_row_counts(

@@ -20,6 +20,7 @@ from tripflow.operators.cleaning import rejected_trips as _rejected
 from tripflow.operators.cleaning import valid_trips as _valid
 from tripflow.operators.features import trip_features as _features
 from tripflow.operators.features import training_table
+from tripflow.operators.sizing import at_least_parallelism
 from tripflow.plans import batch, refresh, training
 from tripflow.sources.tables import (
     read_datasets,
@@ -77,8 +78,12 @@ def rule_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine raw trips that fail cleaning, naming each broken rule; returns the quarantine table."""
     lake = lakehouse(spark, data_dir)
-    _rejected(batch.raw_trips(spark, lake)).write.mode("overwrite").partitionBy("fleet", "month").parquet(
-        lake.quarantine_path
+    (
+        _rejected(batch.raw_trips(spark, lake))
+        .hint("rebalance", "fleet", "month")
+        .write.mode("overwrite")
+        .partitionBy("fleet", "month")
+        .parquet(lake.quarantine_path)
     )
     cols = [
         "fleet", "month", "VendorID", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID",
@@ -300,7 +305,7 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Gold training row scored with the stored models, floors applied."""
     lake = lakehouse(spark, data_dir)
     fare_model, duration_model = training.stored_models(spark, lake)
-    table = batch.gold(spark, lake, batch.GOLD_FEATURES)
+    table = at_least_parallelism(batch.gold(spark, lake, batch.GOLD_FEATURES))
     return models.score_trips(table, fare_model, duration_model)
 
 

@@ -18,6 +18,7 @@ from tripflow.operators.models import (
     regression_metrics,
     split_train_test,
 )
+from tripflow.operators.sizing import at_least_parallelism
 from tripflow.plans import batch
 from tripflow.workspace import Lakehouse, work_root
 
@@ -33,7 +34,7 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
     shared checkpoint folder. Returns the metrics table read back.
     """
     work_root(spark)
-    table = batch.gold(spark, lake, batch.GOLD_FEATURES)
+    table = at_least_parallelism(batch.gold(spark, lake, batch.GOLD_FEATURES))
     split, train, test = split_train_test(table, params)
     try:
         sides = {r["side"]: r["n"] for r in split.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}

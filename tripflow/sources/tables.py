@@ -105,6 +105,16 @@ def write_silver_partition(df: DataFrame, path: str, fleet: str, month: str) ->
 
 
 def write_gold(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Replace an unpartitioned Gold table, optionally spread over ``files`` files."""
-    out = df if files is None else df.repartition(files)
+    """Replace an unpartitioned Gold table.
+
+    By default adaptive execution sizes the output files (the rebalance hint
+    splits or merges partitions to the advisory size); ``files`` forces an
+    exact file count for small tables that readers want in one piece.
+    """
+    if files is None:
+        out = df.hint("rebalance")
+    elif files == 1:
+        out = df.coalesce(1)
+    else:
+        out = df.repartition(files)
     out.write.mode("overwrite").option("compression", "snappy").parquet(path)
