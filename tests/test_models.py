@@ -66,3 +66,26 @@ def test_trees_beat_a_constant_and_reload_identically(spark, table):
         assert diff.count() == 0
     finally:
         split.unpersist()
+
+
+def test_error_by_hour_matches_a_brute_force_count(spark):
+    from pyspark.ml.feature import SQLTransformer
+
+    from tripflow.operators.models import error_by_hour
+
+    # Made-up held-out rows; the fixed formulas stand in for the two models.
+    rows = [(h % 3, 1 if h % 2 else 0, float(h), float(h) + (h % 4), float(2 * h), float(2 * h) - 1.5) for h in range(40)]
+    df = spark.createDataFrame(rows, "hour int, fleet_int int, x double, fare_amount double, y double, duration_min double")
+    fare = SQLTransformer(statement="SELECT *, x AS pred__fare_amount FROM __THIS__")
+    dur = SQLTransformer(statement="SELECT *, y AS pred__duration_min FROM __THIS__")
+    got = {(r["fleet"], r["hour"]): r for r in error_by_hour(df, fare, dur).collect()}
+    groups = {}
+    for hour, fleet_int, x, f, y, d in rows:
+        groups.setdefault(("yellow" if fleet_int == 1 else "green", hour), []).append((x - f, y - d))
+    assert set(got) == set(groups)
+    for key, errs in groups.items():
+        n = len(errs)
+        assert got[key]["n_trips"] == n
+        assert abs(got[key]["fare_mae"] - sum(abs(a) for a, _ in errs) / n) < 1e-12
+        assert abs(got[key]["fare_rmse"] - (sum(a * a for a, _ in errs) / n) ** 0.5) < 1e-12
+        assert abs(got[key]["duration_mae"] - 1.5) < 1e-12

@@ -145,3 +145,22 @@ def score_trips(
         out = predict(out, duration_model, "duration_min", "pred_duration")
         out = out.withColumn("pred_duration", floor_at("pred_duration", floors.duration_min))
     return out
+
+
+def error_by_hour(holdout: DataFrame, fare_model: Transformer, duration_model: Transformer) -> DataFrame:
+    """Held-out fare and duration errors of the raw predictions per fleet and pickup hour.
+
+    Both models score the held-out rows in one pass; one aggregation per
+    (fleet, hour) gives the count, MAE and RMSE of each label.
+    """
+    scored = predict(predict(holdout, fare_model, "fare_amount", "_pf"), duration_model, "duration_min", "_pd")
+    fare_err = F.col("_pf") - F.col("fare_amount")
+    dur_err = F.col("_pd") - F.col("duration_min")
+    fleet = F.when(F.col("fleet_int") == 1, F.lit("yellow")).otherwise(F.lit("green"))
+    return scored.groupBy(fleet.alias("fleet"), "hour").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.avg(F.abs(fare_err)).alias("fare_mae"),
+        F.sqrt(F.avg(fare_err * fare_err)).alias("fare_rmse"),
+        F.avg(F.abs(dur_err)).alias("duration_mae"),
+        F.sqrt(F.avg(dur_err * dur_err)).alias("duration_rmse"),
+    )

@@ -309,6 +309,14 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_trips(table, fare_model, duration_model)
 
 
+def model_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out errors of the stored fare and duration models per fleet and pickup hour."""
+    lake = lakehouse(spark, data_dir)
+    fare_model, duration_model = training.stored_models(spark, lake)
+    rows = at_least_parallelism(training.holdout(spark, lake))
+    return models.error_by_hour(rows, fare_model, duration_model)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch cleaning, Gold build and model training in order; one status row per stage."""
     return refresh.full_refresh(spark, lakehouse(spark, data_dir))

@@ -31,13 +31,16 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
     The table is persisted once with each row's side, so both labels share
     one split and the boosting rounds re-read memory, not storage. Long fits
     checkpoint their lineage every ``checkpoint_interval`` rounds into the
-    shared checkpoint folder. Returns the metrics table read back.
+    shared checkpoint folder. The held-out rows are stored beside the
+    models so later evaluations use exactly the rows the models never saw.
+    Returns the metrics table read back.
     """
     work_root(spark)
     table = at_least_parallelism(batch.gold(spark, lake, batch.GOLD_FEATURES))
     split, train, test = split_train_test(table, params)
     try:
         sides = {r["side"]: r["n"] for r in split.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+        test.write.mode("overwrite").parquet(lake.holdout_path)
         def fit_and_score(label: str) -> DataFrame:
             model = fit_regressor(train, label, params)
             persist_model(model, lake.model_path(label))
@@ -76,3 +79,9 @@ def stored_models(spark: SparkSession, lake: Lakehouse) -> tuple[PipelineModel,
     """The stored fare and duration models, loaded by path (trained first if this lakehouse has none)."""
     ensure_models(spark, lake)
     return load_model(lake.model_path("fare_amount")), load_model(lake.model_path("duration_min"))
+
+
+def holdout(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """The held-out rows of the stored models (trained first if this lakehouse has none)."""
+    ensure_models(spark, lake)
+    return spark.read.parquet(lake.holdout_path)

@@ -65,6 +65,11 @@ class Lakehouse:
     def model_path(self, label: str) -> str:
         return f"{self.root}/models/{label}"
 
+    @property
+    def holdout_path(self) -> str:
+        """The held-out rows the stored models were evaluated on."""
+        return f"{self.root}/models/holdout"
+
     @property
     def model_metrics_path(self) -> str:
         return f"{self.root}/metrics/models"
