@@ -21,20 +21,6 @@ FLEET_TIME_COLUMNS = {
     "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
 }
 
-# Rule names, in the order they are reported.
-RULE_NAMES = (
-    "distance",
-    "fare",
-    "duration",
-    "pickup_zone",
-    "dropoff_zone",
-    "distinct_zones",
-    "pickup_time",
-    "dropoff_time",
-    "time_order",
-)
-
-
 def normalize_fleet(df: DataFrame, fleet: str) -> DataFrame:
     """Add the ``fleet`` literal and rename the fleet's times to ``pickup_datetime``/``dropoff_datetime``."""
     if fleet not in FLEET_TIME_COLUMNS:
@@ -67,17 +53,27 @@ def to_common_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Largest dataset list turned into a literal filter on the trip scan.
+MAX_LISTED_MONTHS = 10_000
+
+
 def select_datasets(trips: DataFrame, datasets: DataFrame, fleet: str) -> DataFrame:
     """The fleet's rows whose ``file_month`` is a listed month of that fleet, with ``month`` added.
 
-    A broadcast semi-join against the (small, size-checked) dataset list; when
-    the trip files are partitioned by ``file_month`` it also prunes
-    partitions dynamically.
+    The dataset list is a small control table. Up to ``MAX_LISTED_MONTHS``
+    months it becomes a literal ``IN`` filter, which Parquet evaluates
+    against row-group statistics (monthly files hold one label each, so
+    unlisted months are skipped without being read) and which prunes
+    folders when trips are partitioned by ``file_month``. A longer list is
+    applied as a semi-join instead.
     """
-    months = datasets.filter(F.col("fleet") == fleet).select(F.col("month").alias("file_month"))
-    return trips.join(broadcast_if_small(months), "file_month", "left_semi").withColumn(
-        "month", F.col("file_month")
-    )
+    months = datasets.filter(F.col("fleet") == fleet).select(F.col("month").alias("file_month")).distinct()
+    if trips.isStreaming or months.count() > MAX_LISTED_MONTHS:
+        chosen = trips.join(broadcast_if_small(months), "file_month", "left_semi")
+    else:
+        listed = [r["file_month"] for r in months.collect()]
+        chosen = trips.filter(F.col("file_month").isin(listed))
+    return chosen.withColumn("month", F.col("file_month"))
 
 
 def normalize_dataset(trips: DataFrame, fleet: str) -> DataFrame:

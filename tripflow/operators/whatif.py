@@ -81,17 +81,6 @@ def resolve_request_zones(requests: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-REQUEST_CHECKS = (
-    "unknown_origin",
-    "unknown_destination",
-    "bad_hour",
-    "bad_day",
-    "bad_month",
-    "bad_fleet",
-    "bad_borough_filter",
-)
-
-
 def validate_requests(resolved: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``reasons`` (failed checks in order; empty when valid), ``fleet_int`` and ``is_weekend``.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import threading
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -74,10 +73,6 @@ class Lakehouse:
     def model_metrics_path(self) -> str:
         return f"{self.root}/metrics/models"
 
-    def scratch(self, name: str) -> str:
-        """A fresh folder for one job's own outputs (stream sinks and checkpoints)."""
-        return f"{self.root}/runs/{name}-{uuid.uuid4().hex[:8]}"
-
 
 _LAKES: dict[tuple[str, str], Lakehouse] = {}
 _LAKES_LOCK = threading.Lock()
