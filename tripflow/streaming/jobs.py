@@ -97,22 +97,32 @@ def start_dedup_sink(
 ) -> StreamingQuery:
     """Like the feature stream, but a source row seen before (all source columns equal) adds nothing.
 
-    De-duplication has to remember every distinct valid row ever seen, so
-    there is no watermark to expire state; the state is keyed by the
-    source columns and lives in the state store, partitioned across tasks.
+    The state is a streaming aggregation keyed by the source columns that
+    records the first and last micro-batch time each row was seen. Unlike
+    plain streaming de-duplication it combines rows on the map side before
+    the shuffle, so a row copied millions of times costs one shuffled row
+    per task. A row is new in a micro-batch exactly when both times equal
+    that batch's time; replayed batches keep their time, so each batch's
+    output is written under its batch id and replaced on replay. Exact
+    de-duplication admits no watermark: the state keeps every distinct
+    valid row and is partitioned across tasks.
     """
     pickup, dropoff = FLEET_TIME_COLUMNS[fleet]
     renamed = {pickup: "pickup_datetime", dropoff: "dropoff_datetime"}
     source_cols = [renamed.get(c, c) for c in stream.columns if c != "arrival_file"]
-    valid = cleaned_stream(stream, fleet, rules).dropDuplicates(source_cols)
-    out = fleet_indicator(calendar_features(valid)).select(*FEATURE_COLUMNS)
-    writer = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("hour")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
+    groups = (
+        cleaned_stream(stream, fleet, rules)
+        .withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*source_cols)
+        .agg(F.min("_seen_at").alias("_first_seen"), F.max("_seen_at").alias("_last_seen"))
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.filter(F.col("_first_seen") == F.col("_last_seen")).withColumn("fleet", F.lit(fleet))
+        out = fleet_indicator(calendar_features(trip_duration(fresh))).select(*FEATURE_COLUMNS)
+        out.write.mode("overwrite").partitionBy("hour").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, trigger).start()
 
 
