@@ -66,6 +66,7 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
         split.unpersist()
     with lake.lock:
         lake.built.add("models")
+        lake.loaded.clear()
     return spark.read.schema(METRICS_SCHEMA).parquet(lake.model_metrics_path)
 
 
@@ -76,9 +77,17 @@ def ensure_models(spark: SparkSession, lake: Lakehouse) -> None:
 
 
 def stored_models(spark: SparkSession, lake: Lakehouse) -> tuple[PipelineModel, PipelineModel]:
-    """The stored fare and duration models, loaded by path (trained first if this lakehouse has none)."""
+    """The stored fare and duration models, loaded by path (trained first if this lakehouse has none).
+
+    Loaded pipelines are kept for the session and dropped whenever the
+    training job stores new ones.
+    """
     ensure_models(spark, lake)
-    return load_model(lake.model_path("fare_amount")), load_model(lake.model_path("duration_min"))
+    with lake.lock:
+        for label in ("fare_amount", "duration_min"):
+            if label not in lake.loaded:
+                lake.loaded[label] = load_model(lake.model_path(label))
+        return lake.loaded["fare_amount"], lake.loaded["duration_min"]
 
 
 def holdout(spark: SparkSession, lake: Lakehouse) -> DataFrame:

@@ -37,6 +37,7 @@ class Lakehouse:
     inputs: str
     root: str
     built: set = field(default_factory=set)
+    loaded: dict = field(default_factory=dict)
     lock: threading.RLock = field(default_factory=threading.RLock)
 
     def input(self, name: str) -> str:
