@@ -242,7 +242,7 @@ def trip_quote(quotes: DataFrame) -> DataFrame:
 
 
 def signal(diff: Column, ref: Column, lower_better: bool = True) -> Column:
-    """``neutral`` for a change under 1% of the reference (at least 0.01); otherwise ``good`` or ``bad``.
+    """``neutral`` for a change under 1% of the daily mean ``ref`` (at least 0.01); otherwise ``good`` or ``bad``.
 
     With ``lower_better`` a decrease is good and an increase bad; without it
     the labels swap.
