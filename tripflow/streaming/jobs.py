@@ -80,10 +80,12 @@ def start_feature_sink(
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state in RocksDB on local disk instead of the JVM heap.
 
-    Applies to queries started afterwards; a query keeps the provider it
+    Commits write a changelog of the batch's changes rather than a full
+    snapshot of the store each time. Applies to queries started afterwards; a query keeps the provider it
     was first started with, as recorded in its checkpoint.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def start_dedup_sink(
@@ -120,7 +122,8 @@ def start_dedup_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.filter(F.col("_first_seen") == F.col("_last_seen")).withColumn("fleet", F.lit(fleet))
         out = fleet_indicator(calendar_features(trip_duration(fresh))).select(*FEATURE_COLUMNS)
-        out.write.mode("overwrite").partitionBy("hour").parquet(f"{path}/batch_id={batch_id}")
+        # One writer per hour folder instead of one per state partition and hour.
+        out.repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(f"{path}/batch_id={batch_id}")
 
     writer = groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, trigger).start()
