@@ -69,7 +69,7 @@ def select_datasets(trips: DataFrame, datasets: DataFrame, fleet: str) -> DataFr
     """
     months = datasets.filter(F.col("fleet") == fleet).select(F.col("month").alias("file_month")).distinct()
     if trips.isStreaming or months.count() > MAX_LISTED_MONTHS:
-        chosen = trips.join(broadcast_if_small(months), "file_month", "left_semi")
+        chosen = trips.join(broadcast_if_small(months), "file_month", "left_semi").select(*trips.columns)
     else:
         listed = [r["file_month"] for r in months.collect()]
         chosen = trips.filter(F.col("file_month").isin(listed))
