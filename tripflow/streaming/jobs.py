@@ -81,8 +81,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state in RocksDB on local disk instead of the JVM heap.
 
     Commits write a changelog of the batch's changes rather than a full
-    snapshot of the store each time. Applies to queries started afterwards; a query keeps the provider it
-    was first started with, as recorded in its checkpoint.
+    snapshot of the store each time. Applies to queries started afterwards;
+    a query keeps the provider it was first started with, as recorded in its
+    checkpoint.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
@@ -122,8 +123,11 @@ def start_dedup_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.filter(F.col("_first_seen") == F.col("_last_seen")).withColumn("fleet", F.lit(fleet))
         out = fleet_indicator(calendar_features(trip_duration(fresh))).select(*FEATURE_COLUMNS)
-        # One writer per hour folder instead of one per state partition and hour.
-        out.repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(f"{path}/batch_id={batch_id}")
+        # Group rows by hour folder before writing, so each folder gets few files
+        # instead of one per state partition; adaptive execution splits a hot hour.
+        out.hint("rebalance", "hour").write.mode("overwrite").partitionBy("hour").parquet(
+            f"{path}/batch_id={batch_id}"
+        )
 
     writer = groups.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, trigger).start()
@@ -239,6 +243,12 @@ def start_zone_pickup_windows(
     return _trigger(writer, available_now, trigger).start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 LATE_REPORT_SCHEMA = (
     "arrival_file string, clean_trips bigint, late_trips bigint, max_lateness_min double, "
     "newest_seen_before timestamp_ntz, newest_in_file timestamp_ntz, batch_id bigint"
@@ -266,12 +276,10 @@ def start_late_arrival_report(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = None
-        try:
+        if _exists(spark, path):
             prev = spark.read.schema(LATE_REPORT_SCHEMA).parquet(path).filter(F.col("batch_id") < batch_id)
-            seen = prev.agg(F.max("newest_in_file")).first()[0]
-        except Exception as exc:  # no report folder yet on the first batch
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+            seen = prev.agg(F.max("newest_in_file").cast("string")).first()[0]
+        # The wall-clock text becomes a timestamp_ntz again, whatever the time zones.
         seen_col = F.lit(seen).cast("timestamp_ntz")
         lateness = (F.unix_timestamp(seen_col) - F.unix_timestamp("pickup_datetime")) / 60.0
         report = batch.groupBy("arrival_file").agg(
