@@ -49,6 +49,39 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def monthly_trip_path(root: str, fleet: str, month: str) -> str:
+    """Path of one fleet's monthly trip file in a folder of ``{fleet}_tripdata_{month}.parquet`` files."""
+    return f"{root.rstrip('/')}/{fleet}_tripdata_{month}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_monthly_trips(spark: SparkSession, root: str, fleet: str, months) -> DataFrame | None:
+    """One fleet's monthly trip files, each read with its own footer schema, as one table with ``file_month``.
+
+    File vintages store the same column with different integer or double
+    widths; reading each file alone and unioning by name lets Spark widen the
+    types instead of misreading one file with another's schema. A listed month
+    without a file contributes no rows. Returns None when no file exists.
+    """
+    parts = [
+        spark.read.parquet(path).withColumn("file_month", F.lit(month))
+        for month in months
+        if path_exists(spark, path := monthly_trip_path(root, fleet, month))
+    ]
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 def read_quote_requests(spark: SparkSession, path: str) -> DataFrame:
     """What-if quote requests as submitted."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(path)

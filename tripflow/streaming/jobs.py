@@ -18,6 +18,7 @@ from tripflow.functions.columns import event_time, per_km, wall_clock
 from tripflow.operators.cleaning import FLEET_TIME_COLUMNS, is_valid, normalize_fleet, trip_duration, valid_flag
 from tripflow.operators.features import calendar_features, fleet_indicator
 from tripflow.sources.schemas import YELLOW_SCHEMA
+from tripflow.sources.tables import path_exists
 
 DEFAULT_TRIGGER = "30 seconds"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -243,12 +244,6 @@ def start_zone_pickup_windows(
     return _trigger(writer, available_now, trigger).start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 LATE_REPORT_SCHEMA = (
     "arrival_file string, clean_trips bigint, late_trips bigint, max_lateness_min double, "
     "newest_seen_before timestamp_ntz, newest_in_file timestamp_ntz, batch_id bigint"
@@ -276,7 +271,7 @@ def start_late_arrival_report(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = None
-        if _exists(spark, path):
+        if path_exists(spark, path):
             prev = spark.read.schema(LATE_REPORT_SCHEMA).parquet(path).filter(F.col("batch_id") < batch_id)
             seen = prev.agg(F.max("newest_in_file").cast("string")).first()[0]
         # The wall-clock text becomes a timestamp_ntz again, whatever the time zones.
