@@ -222,3 +222,40 @@ def layer_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def kpi_drift(batch: DataFrame, arriving: DataFrame, fleet: str = "yellow") -> DataFrame:
+    """Per pickup hour, one fleet's trip count, mean fare and mean duration in the batch layers beside the arriving trips.
+
+    Both sides are reduced to at most 24 rows before they meet, so the join is
+    between two tiny tables. Changes are percentages of the batch mean, null
+    when an hour has no batch trips.
+    """
+
+    def per_hour(df: DataFrame, tag: str) -> DataFrame:
+        return (
+            df.filter(F.col("fleet") == fleet)
+            .groupBy(pickup_hour("pickup_datetime").alias("hour"))
+            .agg(
+                F.count(F.lit(1)).alias(f"{tag}_trips"),
+                F.avg("fare_amount").alias(f"{tag}_avg_fare"),
+                F.avg("duration_min").alias(f"{tag}_avg_duration_min"),
+            )
+        )
+
+    def change(new: str, old: str):
+        return F.try_divide(F.col(new) - F.col(old), F.col(old)) * 100
+
+    joined = per_hour(batch, "batch").join(per_hour(arriving, "arriving"), "hour", "full")
+    return joined.select(
+        F.lit(fleet).alias("fleet"),
+        "hour",
+        F.coalesce("batch_trips", F.lit(0)).alias("batch_trips"),
+        F.coalesce("arriving_trips", F.lit(0)).alias("arriving_trips"),
+        "batch_avg_fare",
+        "arriving_avg_fare",
+        change("arriving_avg_fare", "batch_avg_fare").alias("fare_change_pct"),
+        "batch_avg_duration_min",
+        "arriving_avg_duration_min",
+        change("arriving_avg_duration_min", "batch_avg_duration_min").alias("duration_change_pct"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import percent
 from tripflow.operators import aggregates as agg
 from tripflow.operators import geo, models, quality, quantiles, whatif
+from tripflow.operators.cleaning import normalize_fleet, trip_duration
 from tripflow.operators.cleaning import rejected_trips as _rejected
 from tripflow.operators.cleaning import valid_trips as _valid
 from tripflow.operators.features import trip_features as _features
@@ -26,6 +27,7 @@ from tripflow.sources.tables import (
     read_datasets,
     read_quote_requests,
     read_silver,
+    read_trips,
     read_zone_points,
     read_zones,
 )
@@ -240,6 +242,13 @@ def zone_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.zone_monthly_revenue(_silver(spark, data_dir))
 
 
+def arrival_kpi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly yellow KPIs of the arrived trips (trip_arrivals, cleaned as the stream cleans them) beside Silver's."""
+    arrivals = read_trips(spark, lakehouse(spark, data_dir).input("trip_arrivals"))
+    arriving = _valid(trip_duration(normalize_fleet(arrivals, "yellow")))
+    return agg.kpi_drift(_silver(spark, data_dir), arriving, "yellow")
+
+
 def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone names the dimension gives to several ids."""
     return quality.zone_name_collisions(_zones(spark, data_dir))

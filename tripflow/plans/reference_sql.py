@@ -443,6 +443,37 @@ JOIN zone_lookup z ON z.LocationID <> v.PULocationID
 LEFT JOIN routes r ON v.PULocationID = r.PULocationID AND z.LocationID = r.DOLocationID
 """
 
+ARRIVAL_KPI_DRIFT = f"""
+WITH {_SILVER},
+arr_raw AS (
+    SELECT 'yellow' AS fleet, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+           PULocationID, DOLocationID, trip_distance, fare_amount,
+           (floor(epoch_us(tpep_dropoff_datetime) / 1e6) - floor(epoch_us(tpep_pickup_datetime) / 1e6)) / 60.0
+               AS duration_min
+    FROM trip_arrivals
+),
+arr_valid AS (
+    SELECT * FROM arr_raw
+    WHERE coalesce(trip_distance BETWEEN 0.18 AND 100 AND NOT isnan(trip_distance), false)
+      AND coalesce(fare_amount BETWEEN 3 AND 600 AND NOT isnan(fare_amount), false)
+      AND coalesce(duration_min BETWEEN 1 AND 300, false)
+      AND coalesce(PULocationID <= 263, false) AND coalesce(DOLocationID <= 263, false)
+      AND coalesce(PULocationID <> DOLocationID, false)
+      AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+      AND coalesce(pickup_datetime < dropoff_datetime, false)
+),
+b AS (SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS n, avg(fare_amount) AS fare,
+             avg(duration_min) AS dur FROM silver WHERE fleet = 'yellow' GROUP BY 1),
+a AS (SELECT CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS n, avg(fare_amount) AS fare,
+             avg(duration_min) AS dur FROM arr_valid GROUP BY 1)
+SELECT 'yellow' AS fleet, coalesce(b.hour, a.hour) AS hour, coalesce(b.n, 0) AS batch_trips,
+       coalesce(a.n, 0) AS arriving_trips, b.fare AS batch_avg_fare, a.fare AS arriving_avg_fare,
+       (a.fare - b.fare) / nullif(b.fare, 0) * 100 AS fare_change_pct,
+       b.dur AS batch_avg_duration_min, a.dur AS arriving_avg_duration_min,
+       (a.dur - b.dur) / nullif(b.dur, 0) * 100 AS duration_change_pct
+FROM b FULL JOIN a ON a.hour = b.hour
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "normalized_raw_trips": NORMALIZED_RAW_TRIPS,
@@ -485,4 +516,5 @@ REFERENCE_SQL = {
     "request_route_distance": REQUEST_ROUTE_DISTANCE,
     "request_route_coverage": REQUEST_ROUTE_COVERAGE,
     "destination_candidates": DESTINATION_CANDIDATES,
+    "arrival_kpi_drift": ARRIVAL_KPI_DRIFT,
 }
