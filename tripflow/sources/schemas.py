@@ -62,7 +62,7 @@ DATASET_SCHEMA = T.StructType(
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
-        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("requested_at", _NTZ),
         T.StructField("origin_zone", T.StringType()),
         T.StructField("destination_zone", T.StringType()),
         T.StructField("hour", T.IntegerType()),
