@@ -132,3 +132,22 @@ def test_unknown_fleet_is_rejected(spark):
 def test_spark_orders_nan_above_numbers(spark):
     df = spark.createDataFrame([(float("nan"),)], "x double")
     assert df.filter(F.col("x") <= 100).count() == 0
+
+
+def test_wall_clock_features_ignore_the_session_time_zone(spark):
+    from tripflow.functions.columns import event_time, wall_clock
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 10, 1, 30), dt.datetime(2024, 3, 10, 3, 30))],
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = calendar_features(trip_duration(normalize_fleet(df, "yellow")))
+        out = out.withColumn("back", wall_clock(event_time("pickup_datetime"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    # Two wall-clock hours apart, although only one hour passes across the clock change there.
+    assert out["duration_min"] == 120.0
+    assert out["hour"] == 1 and out["back"] == dt.datetime(2024, 3, 10, 1, 30)
