@@ -96,3 +96,13 @@ def test_full_refresh_stops_at_the_first_failure(spark):
     rows = full_refresh(spark, lakehouse(spark, empty)).orderBy("stage_order").collect()
     assert [r["status"] for r in rows] == ["failed", "skipped", "skipped"]
     assert rows[0]["detail"]
+
+
+def test_feature_importances_sum_to_one_per_label(spark, data_dir):
+    rows = queries.model_feature_importance(spark, data_dir).collect()
+    assert len(rows) == 16
+    for label in ("fare_amount", "duration_min"):
+        mine = sorted((r["rank"], r["importance"]) for r in rows if r["label"] == label)
+        assert [k for k, _ in mine] == list(range(1, 9))
+        assert abs(sum(w for _, w in mine) - 1.0) < 1e-9 and all(w >= 0 for _, w in mine)
+        assert [w for _, w in mine] == sorted((w for _, w in mine), reverse=True)

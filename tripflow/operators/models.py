@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.config import DEFAULT_FLOORS, DEFAULT_MODEL, FEATURES, Floors, ModelParams
@@ -164,3 +164,18 @@ def error_by_hour(holdout: DataFrame, fare_model: Transformer, duration_model: T
         F.avg(F.abs(dur_err)).alias("duration_mae"),
         F.sqrt(F.avg(dur_err * dur_err)).alias("duration_rmse"),
     )
+
+
+def feature_importance(spark, models: dict, features=FEATURES) -> DataFrame:
+    """Each fitted pipeline's boosted-tree importance per feature, ranked within its label.
+
+    Importances come from the fitted trees (each label's sum to 1); the
+    table has one row per label and feature.
+    """
+    rows = []
+    for label, model in models.items():
+        weights = model.stages[-1].featureImportances.toArray()
+        rows += [(label, name, float(w)) for name, w in zip(features, weights)]
+    table = spark.createDataFrame(rows, "label string, feature string, importance double")
+    order = Window.partitionBy("label").orderBy(F.col("importance").desc(), F.col("feature").asc())
+    return table.withColumn("rank", F.row_number().over(order))

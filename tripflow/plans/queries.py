@@ -326,6 +326,12 @@ def model_error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.error_by_hour(rows, fare_model, duration_model)
 
 
+def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributes to the stored fare and duration models, ranked per label."""
+    fare_model, duration_model = training.stored_models(spark, lakehouse(spark, data_dir))
+    return models.feature_importance(spark, {"fare_amount": fare_model, "duration_min": duration_model})
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch cleaning, Gold build and model training in order; one status row per stage."""
     return refresh.full_refresh(spark, lakehouse(spark, data_dir))
