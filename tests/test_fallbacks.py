@@ -45,3 +45,19 @@ def test_broadcast_check_counts_rows(spark):
     spread = sizing.at_least_parallelism(spark.range(100).coalesce(1))
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread.agg(F.sum("id")).first()[0] == sum(range(100))
+
+
+def test_zone_pairs_past_the_broadcast_limit_are_the_same(spark, data_root, monkeypatch):
+    from tripflow.operators import geo
+    from tripflow.sources.tables import read_zone_points
+
+    points = read_zone_points(spark, f"{data_root}/odd/zone_points.parquet")
+    fast = geo.zone_pair_great_circle(points).toPandas()
+    monkeypatch.setattr(geo, "MAX_ZONE_POINTS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        slow = geo.zone_pair_great_circle(points)
+        assert "BroadcastNestedLoopJoin" not in slow._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(slow, fast)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -8,28 +8,27 @@ from pyspark.sql import functions as F
 from tripflow.functions.columns import haversine_miles, safe_ratio
 from tripflow.operators.sizing import broadcast_if_small
 
-# The zone-point table is a fixed-size dimension; the all-pairs table is its square.
+# Largest zone-point table broadcast whole for the all-pairs table (its square).
 MAX_ZONE_POINTS = 5_000
 
 
 def zone_pair_great_circle(points: DataFrame) -> DataFrame:
     """Great-circle miles for every ordered pair of distinct zone ids.
 
-    The pair table is the square of the zone-point dimension by definition,
-    so the dimension's size is checked first; the join is a broadcast
-    nested loop over that bounded table, never over trips.
+    The pair table is the square of the zone-point dimension by definition.
+    Up to ``MAX_ZONE_POINTS`` zones one side is broadcast and each task pairs
+    its zones with all of them; a larger dimension is paired without the
+    hint, so Spark distributes the product over both sides instead of
+    shipping one side whole.
     """
-    n = points.count()
-    if n > MAX_ZONE_POINTS:
-        raise ValueError(f"zone point table has {n} rows; all pairs are limited to {MAX_ZONE_POINTS} zones")
     a = points.select(
         F.col("LocationID").alias("from_id"), F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1")
     )
-    b = F.broadcast(
-        points.select(
-            F.col("LocationID").alias("to_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2")
-        )
+    b = points.select(
+        F.col("LocationID").alias("to_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2")
     )
+    if points.count() <= MAX_ZONE_POINTS:
+        b = F.broadcast(b)
     return a.join(b, F.col("from_id") != F.col("to_id"), "inner").select(
         "from_id", "to_id", haversine_miles("lat1", "lon1", "lat2", "lon2").alias("miles")
     )
