@@ -115,3 +115,19 @@ def test_late_report_counts_trips_older_than_seen(spark, folders):
     rows = {r["arrival_file"]: r for r in spark.read.schema(jobs.LATE_REPORT_SCHEMA).parquet(out).collect()}
     assert rows["f1.parquet"]["late_trips"] == 0
     assert rows["f2.parquet"]["late_trips"] == rows["f2.parquet"]["clean_trips"] == 20
+
+
+def test_processing_time_trigger_picks_up_new_files(spark, folders):
+    root, landing = folders
+    land(landing, "f1.parquet", yellow_rows(30, T0))
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    feats = jobs.stream_features(jobs.stream_source(spark, landing))
+    q = jobs.start_feature_sink(feats, out, ck, trigger="1 second")
+    try:
+        q.processAllAvailable()
+        assert spark.read.parquet(out).count() == 20
+        land(landing, "f2.parquet", yellow_rows(30, T0 + dt.timedelta(days=2)))
+        q.processAllAvailable()
+        assert spark.read.parquet(out).count() == 40
+    finally:
+        q.stop()
