@@ -51,3 +51,18 @@ def test_no_python_udf_in_plans(spark, data_dir, name):
     p = plan(getattr(queries, name)(spark, data_dir))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert node not in p
+
+
+@pytest.mark.parametrize("name", ["destination_rankings", "trip_quote", "hourly_fare_sweep"])
+def test_whatif_plans_shuffle_requests_once(spark, data_dir, name):
+    p = plan(getattr(queries, name)(spark, data_dir))
+    by_request = [line for line in p.splitlines() if "Exchange hashpartitioning(request_id" in line]
+    assert len(by_request) == 1 and "REPARTITION_BY_NUM" in by_request[0]
+    assert "SortMergeJoin" not in p and "CartesianProduct" not in p
+
+
+def test_readback_month_filter_prunes_folders(spark, data_dir):
+    df = queries.silver_partition_readback(spark, data_dir, month="2024-02")
+    p = plan(df)
+    assert "PartitionFilters: [isnotnull(month" in p and "= 2024-02)" in p
+    assert {r["month"] for r in df.collect()} == {"2024-02"}
