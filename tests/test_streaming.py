@@ -131,3 +131,20 @@ def test_processing_time_trigger_picks_up_new_files(spark, folders):
         assert spark.read.parquet(out).count() == 40
     finally:
         q.stop()
+
+
+def test_dedup_restart_neither_repeats_nor_loses_rows(spark, folders):
+    root, landing = folders
+    jobs.use_rocksdb_state(spark)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+
+    def run():
+        jobs.start_dedup_sink(jobs.stream_source(spark, landing), out, ck, available_now=True).awaitTermination()
+        return spark.read.parquet(out).count()
+
+    land(landing, "a.parquet", yellow_rows(30, T0))
+    assert run() == 20
+    assert run() == 20
+    # The second file repeats the first ten trips of the first and adds thirty new ones.
+    land(landing, "b.parquet", yellow_rows(10, T0) + yellow_rows(30, T0 + dt.timedelta(days=5)))
+    assert run() == 40
