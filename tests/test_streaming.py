@@ -148,3 +148,26 @@ def test_dedup_restart_neither_repeats_nor_loses_rows(spark, folders):
     # The second file repeats the first ten trips of the first and adds thirty new ones.
     land(landing, "b.parquet", yellow_rows(10, T0) + yellow_rows(30, T0 + dt.timedelta(days=5)))
     assert run() == 40
+
+
+def test_route_reaching_five_trips_in_a_later_file_appears(spark, folders):
+    root, landing = folders
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+
+    def trips(n, start):
+        rows = yellow_rows(n, start)
+        for r in rows:
+            r.update(trip_distance=2.0, PULocationID=50, DOLocationID=60)
+        return rows
+
+    def run():
+        feats = jobs.stream_features(jobs.stream_source(spark, landing))
+        jobs.start_running_aggregate(
+            jobs.route_stats_aggregate(feats), out, ck, F.col("n_trips") >= 5, available_now=True
+        ).awaitTermination()
+        return {(r["PULocationID"], r["DOLocationID"]): r["n_trips"] for r in spark.read.parquet(out).collect()}
+
+    land(landing, "a.parquet", trips(3, T0))
+    assert (50, 60) not in run()
+    land(landing, "b.parquet", trips(2, T0 + dt.timedelta(days=1)))
+    assert run()[(50, 60)] == 5
