@@ -151,3 +151,24 @@ def test_wall_clock_features_ignore_the_session_time_zone(spark):
     # Two wall-clock hours apart, although only one hour passes across the clock change there.
     assert out["duration_min"] == 120.0
     assert out["hour"] == 1 and out["back"] == dt.datetime(2024, 3, 10, 1, 30)
+
+
+def test_zone_csv_keeps_text_exactly(spark):
+    import os
+    import tempfile
+
+    from tripflow.sources.tables import read_zones
+
+    folder = tempfile.mkdtemp(prefix="tripflow-zones-")
+    path = os.path.join(folder, "zones.csv")
+    # A made-up zone file: quoted fields, a comma inside a name, placeholder text and a trailing space.
+    with open(path, "w") as f:
+        f.write('"LocationID","Borough","Zone","service_zone"\n')
+        f.write('1,"East","Harbor, North","Boro Zone"\n')
+        f.write('2,"Unknown","N/A","N/A"\n')
+        f.write('3,"West","Mill ","Yellow Zone"\n')
+    rows = {r["LocationID"]: r for r in read_zones(spark, path).collect()}
+    assert rows[1]["Zone"] == "Harbor, North"
+    assert rows[2]["Zone"] == "N/A" and rows[2]["service_zone"] == "N/A"
+    assert rows[3]["Zone"] == "Mill "
+    assert dict(read_zones(spark, path).dtypes)["LocationID"] == "int"
