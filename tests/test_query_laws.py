@@ -106,3 +106,12 @@ def test_feature_importances_sum_to_one_per_label(spark, data_dir):
         assert [k for k, _ in mine] == list(range(1, 9))
         assert abs(sum(w for _, w in mine) - 1.0) < 1e-9 and all(w >= 0 for _, w in mine)
         assert [w for _, w in mine] == sorted((w for _, w in mine), reverse=True)
+
+
+def test_errors_by_hour_cover_exactly_the_held_out_rows(spark, data_dir):
+    errors = queries.model_error_by_hour(spark, data_dir)
+    metrics = {r["label"]: r for r in queries.train_trip_models(spark, data_dir).collect()}
+    again = queries.model_error_by_hour(spark, data_dir)
+    assert again.agg(F.sum("n_trips")).first()[0] == metrics["fare_amount"]["n_test"]
+    assert again.filter((F.col("fare_mae") > F.col("fare_rmse") + 1e-9) | (F.col("duration_mae") > F.col("duration_rmse") + 1e-9)).count() == 0
+    assert errors.columns == ["fleet", "hour", "n_trips", "fare_mae", "fare_rmse", "duration_mae", "duration_rmse"]
