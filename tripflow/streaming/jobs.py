@@ -141,16 +141,21 @@ def start_running_aggregate(
     having=None,
     available_now: bool = False,
     trigger: str = DEFAULT_TRIGGER,
+    publish=None,
 ) -> StreamingQuery:
     """Maintain a streaming aggregate and rewrite its full current result after each micro-batch.
 
     Running totals live in the state store and resume from the checkpoint;
     ``having`` filters the published rows without dropping state, so a
-    group below a threshold can still reach it with later files.
+    group below a threshold can still reach it with later files; ``publish``
+    transforms the (small) current result before it is written, for values
+    that need the whole result, such as shares.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch if having is None else batch.filter(having)
+        if publish is not None:
+            out = publish(out)
         out.write.mode("overwrite").parquet(path)
 
     writer = aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -168,6 +173,18 @@ def hourly_kpi_aggregate(features: DataFrame) -> DataFrame:
     )
 
 
+def zone_hour_pickups_aggregate(features: DataFrame) -> DataFrame:
+    """Running clean pickups per pickup zone and hour of the cleaned stream."""
+    return features.groupBy("PULocationID", "hour").agg(F.count(F.lit(1)).alias("pickups"))
+
+
+def with_hour_share(counts: DataFrame) -> DataFrame:
+    """Add each zone's share of its hour's pickups to a (small) table of per-zone, per-hour counts."""
+    from pyspark.sql import Window
+
+    return counts.withColumn("hour_share", F.col("pickups") / F.sum("pickups").over(Window.partitionBy("hour")))
+
+
 def route_stats_aggregate(features: DataFrame) -> DataFrame:
     """Running route statistics of the cleaned stream."""
     return features.groupBy("PULocationID", "DOLocationID").agg(
