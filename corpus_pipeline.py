@@ -9,8 +9,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.llm import bpe, jaccard, langid
+from tripflow.llm import bpe, decontaminate, jaccard, langid, suffixes
 from tripflow.llm.queries import table, vocabulary_path
 
 LEAST_LANGUAGE_SCORE = 0.3
@@ -27,6 +28,20 @@ def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return jaccard.one_of_each(docs)
 
 
+def new_text_only(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones have; a document with nothing else goes."""
+    kept = suffixes.without_repeats(docs).where("length(kept) > 0 or n_bytes = 0")
+    text = kept.select("doc_id", F.expr("try_validate_utf8(string(kept))").alias("whole"), F.expr("make_valid_utf8(string(kept))").alias("mended"))
+    text = text.select("doc_id", F.coalesce("whole", F.translate("mended", "\ufffd", "")).alias("text"))
+    joined = docs.drop("text", "n_chars").join(text, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    return joined.select(*docs.columns)
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
+    return decontaminate.without_leaks(docs, table(spark, data_dir, "benchmark"))
+
+
 def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document."""
     return bpe.encode(docs, vocabulary_path())
@@ -35,7 +50,9 @@ def as_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("language ID", known_language),
     ("n-gram Jaccard join", one_per_group),
-    ("BPE encoding", as_tokens),
+    ("suffix-array dedup", new_text_only),
+    ("benchmark decontamination", without_benchmark),
+    ("BPE encoding and decoding", as_tokens),
 ]
 
 

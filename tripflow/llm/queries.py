@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import bpe, jaccard, langid
+from tripflow.llm import bpe, decontaminate, jaccard, langid, licences, lines, pages, phrases, suffixes, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,38 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document."""
     return jaccard.similar_documents(table(spark, data_dir, "documents"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract(table(spark, data_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, also with edits, and how much of it."""
+    return decontaminate.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from confirmed toxic and unlabelled texts."""
+    return toxicity.scored_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document; its source is the host whose frequent lines are removed."""
+    return lines.judged(table(spark, data_dir, "documents")).drop("n_words_left")
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how much text repeats documents with smaller ids, and a digest of the rest."""
+    return suffixes.removal_digest(table(spark, data_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document names."""
+    return licences.scan(table(spark, data_dir, "documents"))
+
+
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how many words repeat phrases that occur earlier, and a digest of the rest."""
+    return phrases.phrase_digest(table(spark, data_dir, "documents"))
