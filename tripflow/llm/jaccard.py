@@ -23,6 +23,7 @@ from tripflow.llm.words import BASE, mixed, window_owner, windows, words_of
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 BLOCK_SHINGLES = 6_000_000
+MEMBER_BITS = 26
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -75,7 +76,7 @@ def describe(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFram
         if ids is not None:
             parts = np.split(seen, SKETCH_PARTS)
             nothing = pa.nulls(SKETCH_PARTS, ids.type), pa.nulls(SKETCH_PARTS, pa.int64()), pa.nulls(SKETCH_PARTS, pa.int64())
-            yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(SKETCH_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts])], names)
+            yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(SKETCH_PARTS), pa.int32()), pa.array([np.minimum(p, 65535).astype(np.uint16).tobytes() for p in parts])], names)
 
     names = [id_col, "n_shingles", "node", "part", "counts"]
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, f"`{id_col}` {kind}, n_shingles long, node long, part int, counts binary")
@@ -87,7 +88,7 @@ def commonness(described: DataFrame) -> np.ndarray:
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros((1 << SKETCH_BITS) // SKETCH_PARTS, np.int64)
         for counts in table.column("counts"):
-            total += np.frombuffer(counts.as_py(), np.uint32)
+            total += np.frombuffer(counts.as_py(), np.uint16)
         return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()])})
 
     sums = described.where("part is not null").select("part", "counts").groupBy("part").applyInArrow(add, "part int, counts binary")
@@ -173,27 +174,58 @@ def search_links(sets: list[np.ndarray], is_query: np.ndarray, is_listed: np.nda
     group = np.arange(len(sets))
     links = []
     for query in np.flatnonzero(is_query):
-        while True:
-            found = lists.search(sets[query], percent, group[listed] == group[query])
-            if not len(found):
-                break
-            for other in listed[found]:
-                if group[other] != group[query]:
-                    links.append((int(query), int(other)))
-                    group[group == group[other]] = group[query]
-            break
+        for other in listed[lists.search(sets[query], percent, group[listed] == group[query])]:
+            if group[other] != group[query]:
+                links.append((int(query), int(other)))
+                group[group == group[other]] = group[query]
     return links
 
 
-def confirmed_links(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Real links (a, b) inside each neighbourhood of ``members`` (node, cluster, n_shingles, text).
+def member_bits(members: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for each node; others can share a bit."""
+    part_bits = 10
+
+    def mark(table: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << (MEMBER_BITS - part_bits), bool)
+        bits[(table.column("node").to_numpy().view(np.uint64) >> np.uint64(64 - MEMBER_BITS)) & np.uint64(len(bits) - 1)] = True
+        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits).tobytes()])})
+
+    out = np.zeros((1 << part_bits, (1 << (MEMBER_BITS - part_bits)) // 8), np.uint8)
+    parts = members.select("node", F.expr(f"cast(shiftrightunsigned(node, {64 - part_bits}) as int)").alias("part"))
+    for row in parts.groupBy("part").applyInArrow(mark, "part int, bits binary").toLocalIterator():
+        out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def member_texts(docs: DataFrame, text_col: str, bits: np.ndarray, size: int) -> DataFrame:
+    """Node and text of the documents whose node may be in the bitmap, so that no other text is moved."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told: set[int] = set()
+        for whole in batches:
+            for batch in slices(whole, 0):
+                nodes = [set_node(s) if len(s) else None for s in shingle_sets(batch.column(0), size)]
+                keep = []
+                for row, node in enumerate(nodes):
+                    bit = ((node or 0) & (2**64 - 1)) >> (64 - MEMBER_BITS)
+                    if node is not None and node not in told and shared.value[bit >> 3] >> (7 - (bit & 7)) & 1:
+                        told.add(node)
+                        keep.append(row)
+                yield pa.RecordBatch.from_arrays([pa.array([nodes[r] for r in keep], pa.int64()), batch.column(0).take(pa.array(keep, pa.int64()))], ["node", "text"])
+
+    return docs.select(F.col(text_col).cast("string")).mapInArrow(run, "node long, text string")
+
+
+def confirmed_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Real links (a, b) inside each neighbourhood of ``members`` (node, cluster, n_shingles), by their ``texts`` (node, text).
 
     A neighbourhood too large for one task is cut into blocks, and each pair of
     blocks is searched on its own.
     """
     weight = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    blocks = members.select("cluster", "node", "text").join(weight, "cluster").withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
-    sent = blocks.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    blocks = members.select("cluster", "node").join(weight, "cluster").withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
+    sent = texts.join(blocks, "node").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     sent = sent.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
@@ -230,8 +262,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = described.where("part is null").select("_id", "n_shingles", "node")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("_id").alias("_id"), F.max("n_shingles").alias("n_shingles"))
     clusters = connected_components(possible_links(docs, "_text", commonness(described), size, percent))
-    members = nodes.join(clusters.withColumnRenamed("component", "cluster"), "node").join(docs, "_id").withColumnRenamed("_text", "text")
-    links = confirmed_links(members, size, percent)
+    members = nodes.join(clusters.withColumnRenamed("component", "cluster"), "node")
+    texts = member_texts(docs, "_text", member_bits(members), size)
+    links = confirmed_links(members, texts, size, percent)
     groups = connected_components(links)
     smallest = groups.join(nodes, "node").groupBy("component").agg(F.min("_id").alias("lowest"))
     by_node = nodes.join(groups.join(smallest, "component"), "node", "left").select("node", F.coalesce("lowest", "_id").alias("component_id"))

@@ -92,10 +92,10 @@ def document_frequencies(docs: DataFrame, text_col: str) -> tuple[int, np.ndarra
 
 
 def sampled(docs: DataFrame, id_col: str, lang_col: str, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of every language, chosen by a hash of the id."""
+    """About ``per_language`` rows of every language, chosen by a hash of the id. ``sizes`` has one row per language."""
     sizes = docs.groupBy(lang_col).agg(F.count("*").alias("_size"))
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
-    return docs.join(sizes, lang_col).where(chance * F.col("_size") < per_language).drop("_size")
+    return docs.join(F.broadcast(sizes), lang_col).where(chance * F.col("_size") < per_language).drop("_size")
 
 
 def fit(docs: DataFrame, training: Training = Training(), id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
