@@ -9,7 +9,7 @@ short ones leave.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ SKETCH_BITS = 20
 SKETCH_PARTS = 64
 BLOCK_SHINGLES = 6_000_000
 MEMBER_BITS = 26
+RUN = 4
+SMALL_SET = 40
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -58,6 +60,28 @@ def rarest(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> np.nda
     return np.partition(keys, count - 1)[:count] if count < len(keys) else keys
 
 
+def rarest_runs(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> np.ndarray:
+    """Like ``rarest``, of runs of four shingles that follow one another in hash order.
+
+    Documents that merely share a passage hardly ever share such a run. A
+    shingle that only one of two linked sets has breaks at most four runs of
+    either, which leaves enough runs in common if the sets are not small; small
+    ones use single shingles. The two ranges overlap by as much as the sizes of
+    linked sets can differ.
+    """
+    spoilt = max(RUN * (100 - percent) / 100, (RUN - 1) * (100 / percent - 1))
+    if spoilt > 0.85:
+        return rarest(shingles, commonness, percent)
+    keys = [rarest(shingles, commonness, percent)] if len(shingles) * percent <= SMALL_SET * 100 else []
+    if len(shingles) > SMALL_SET:
+        level = commonness[shingles >> np.uint64(64 - SKETCH_BITS)]
+        level = np.lib.stride_tricks.sliding_window_view(level, RUN).max(axis=1).astype(np.uint64)
+        runs = (level << np.uint64(58)) | (windows(shingles, RUN) >> np.uint64(6))
+        count = int(spoilt * len(shingles)) + 2
+        keys.append(np.partition(runs, count - 1)[:count] if count < len(runs) else runs)
+    return np.concatenate(keys)
+
+
 def describe(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
     """For every row its set size and node; and per task, counts of all shingles by their first bits."""
     kind = docs.schema[id_col].dataType.simpleString()
@@ -99,21 +123,28 @@ def commonness(described: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(total.ravel() / usual, 1)) * 2), 0, 63).astype(np.uint8)
 
 
-def possible_links(docs: DataFrame, text_col: str, levels: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Pairs of nodes that chain up all nodes which share a rare shingle and have sizes that allow a link."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+def possible_links(
+    docs: DataFrame, text_col: str, levels: np.ndarray, size: int, percent: int, sign: Callable = rarest, members: np.ndarray | None = None
+) -> DataFrame:
+    """Pairs of nodes that chain up all nodes which share a key and have sizes that allow a link.
+
+    ``sign`` gives the keys of a shingle set, one of which any two linked sets
+    share. With a bitmap of ``members``, other nodes are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((levels, members))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told: set[int] = set()
+        levels, members = shared.value
         for whole in batches:
             for batch in slices(whole, 0):
                 keys, nodes, sizes = [], [], []
                 for shingles in shingle_sets(batch.column(0), size):
                     node = set_node(shingles) if len(shingles) else None
-                    if node is None or node in told:
+                    if node is None or node in told or not (members is None or is_marked(members, node)):
                         continue
                     told.add(node)
-                    keys.append(rarest(shingles, shared.value, percent))
+                    keys.append(sign(shingles, levels, percent))
                     nodes.append(node)
                     sizes.append(len(shingles))
                 if keys:
@@ -181,6 +212,11 @@ def search_links(sets: list[np.ndarray], is_query: np.ndarray, is_listed: np.nda
     return links
 
 
+def is_marked(bits: np.ndarray, node: int) -> bool:
+    bit = (node & (2**64 - 1)) >> (64 - MEMBER_BITS)
+    return bool(bits[bit >> 3] >> (7 - (bit & 7)) & 1)
+
+
 def member_bits(members: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with a bit for each node; others can share a bit."""
     part_bits = 10
@@ -208,8 +244,7 @@ def member_texts(docs: DataFrame, text_col: str, bits: np.ndarray, size: int) ->
                 nodes = [set_node(s) if len(s) else None for s in shingle_sets(batch.column(0), size)]
                 keep = []
                 for row, node in enumerate(nodes):
-                    bit = ((node or 0) & (2**64 - 1)) >> (64 - MEMBER_BITS)
-                    if node is not None and node not in told and shared.value[bit >> 3] >> (7 - (bit & 7)) & 1:
+                    if node is not None and node not in told and is_marked(shared.value, node):
                         told.add(node)
                         keep.append(row)
                 yield pa.RecordBatch.from_arrays([pa.array([nodes[r] for r in keep], pa.int64()), batch.column(0).take(pa.array(keep, pa.int64()))], ["node", "text"])
@@ -261,7 +296,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     described = describe(docs, "_id", "_text", size).checkpoint()
     rows = described.where("part is null").select("_id", "n_shingles", "node")
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("_id").alias("_id"), F.max("n_shingles").alias("n_shingles"))
-    clusters = connected_components(possible_links(docs, "_text", commonness(described), size, percent))
+    levels = commonness(described)
+    # Single shingles are few but tie together documents that share a passage; runs part these again.
+    wide = connected_components(possible_links(docs, "_text", levels, size, percent))
+    clusters = connected_components(possible_links(docs, "_text", levels, size, percent, rarest_runs, member_bits(wide)))
     members = nodes.join(clusters.withColumnRenamed("component", "cluster"), "node")
     texts = member_texts(docs, "_text", member_bits(members), size)
     links = confirmed_links(members, texts, size, percent)
