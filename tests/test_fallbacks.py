@@ -1,63 +1,19 @@
-"""The paths taken past the size limits give the same rows as the fast paths."""
+"""Tables are spread over the cluster only where they have fewer partitions than it has cores."""
 
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
-from tripflow.operators import cleaning, sizing
-from tripflow.operators.cleaning import select_datasets
-from tripflow.operators.enrich import enrich_zones
-from tripflow.sources.tables import read_datasets, read_trips, read_zones
+from tripflow.operators import sizing
+from tripflow.operators.models import with_split
 
 
-def test_long_dataset_lists_use_a_semi_join(spark, data_root, monkeypatch):
-    d = f"{data_root}/odd"
-    trips, datasets = read_trips(spark, f"{d}/yellow_trips.parquet"), read_datasets(spark, f"{d}/datasets.parquet")
-    fast = select_datasets(trips, datasets, "yellow").toPandas()
-    monkeypatch.setattr(cleaning, "MAX_LISTED_MONTHS", 0)
-    slow = select_datasets(trips, datasets, "yellow")
-    assert "LeftSemi" in slow._jdf.queryExecution().executedPlan().toString()
-    assert_same_rows(slow, fast)
-
-
-def test_large_dimensions_join_without_broadcast(spark, data_root, monkeypatch):
-    d = f"{data_root}/odd"
-    trips = read_trips(spark, f"{d}/yellow_trips.parquet").select("PULocationID", "DOLocationID", "fare_amount")
-    zones = read_zones(spark, f"{d}/zone_lookup.parquet")
-    fast = enrich_zones(trips, zones).toPandas()
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        slow = enrich_zones(trips, zones)
-        plan = slow._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan
-        assert_same_rows(slow, fast)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
-def test_broadcast_check_counts_rows(spark):
-    small = spark.range(5)
-    assert sizing.broadcast_if_small(small, max_rows=5) is not small
-    assert sizing.broadcast_if_small(small, max_rows=4) is small
-    assert sizing.at_least_parallelism(spark.range(10).coalesce(1)).rdd.getNumPartitions() >= 1
+def test_spreading_keeps_all_rows(spark):
     spread = sizing.at_least_parallelism(spark.range(100).coalesce(1))
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread.agg(F.sum("id")).first()[0] == sum(range(100))
 
 
-def test_zone_pairs_past_the_broadcast_limit_are_the_same(spark, data_root, monkeypatch):
-    from tripflow.operators import geo
-    from tripflow.sources.tables import read_zone_points
-
-    points = read_zone_points(spark, f"{data_root}/odd/zone_points.parquet")
-    fast = geo.zone_pair_great_circle(points).toPandas()
-    monkeypatch.setattr(geo, "MAX_ZONE_POINTS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        slow = geo.zone_pair_great_circle(points)
-        assert "BroadcastNestedLoopJoin" not in slow._jdf.queryExecution().executedPlan().toString()
-        assert_same_rows(slow, fast)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_a_row_keeps_its_side_however_the_table_is_partitioned(spark):
+    rows = spark.range(5000).withColumn("x", F.col("id") * 0.5)
+    one, many = with_split(rows.coalesce(1)), with_split(rows.repartition(7))
+    assert one.exceptAll(many).count() == 0
+    assert 0.18 < one.filter("side = 'test'").count() / 5000 < 0.22

@@ -56,7 +56,7 @@ def test_trees_beat_a_constant_and_reload_identically(spark, table):
         assert abs(round(ev.setMetricName("rmse").evaluate(scored), 4) - m["rmse"]) < 1e-9
         assert abs(round(ev.setMetricName("mae").evaluate(scored), 4) - m["mae"]) < 1e-9
         assert abs(round(ev.setMetricName("r2").evaluate(scored), 4) - m["r2"]) < 1e-9
-        path = lakehouse(spark, "/models-under-test").model_path("fare_amount")
+        path = lakehouse(spark, "/models-under-test").model_path("fare_amount", "trial")
         persist_model(model, path)
         again = load_model(path).transform(test)
         col = prediction_column("fare_amount")

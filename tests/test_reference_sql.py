@@ -6,9 +6,6 @@ from tests.compare import assert_same_rows, duckdb_result
 from tripflow.plans import queries
 from tripflow.plans.reference_sql import REFERENCE_SQL
 
-# Percentages rounded to 2 decimals may round a half differently in the two engines.
-ROUNDED = {"cleaning_metrics", "vendor_rejection_rates", "request_route_coverage"}
-
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -16,4 +13,4 @@ def test_query_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     expected = duckdb_result(data_dir, REFERENCE_SQL[name])
     got = getattr(queries, name)(spark, data_dir)
-    assert_same_rows(got, expected, abs_=0.0051 if name in ROUNDED else 1e-6)
+    assert_same_rows(got, expected, abs_=1e-6)

@@ -20,6 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripflow.plans import queries
+from tripflow.workspace import SHARED_ROOT
 
 
 def available() -> dict:
@@ -38,9 +39,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--lakehouse", help="folder whose layers and models later runs read again")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tripflow-{args.query}").getOrCreate()
+    if args.lakehouse:
+        spark.conf.set(SHARED_ROOT, args.lakehouse)
     result = names[args.query](spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
@@ -48,7 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         result.show(args.show, truncate=False)
     if not args.output and not args.show:
         result.write.format("noop").mode("overwrite").save()
-    return 0
+    failed = args.query == "full_refresh" and result.filter("status = 'failed'").collect()
+    for row in failed or []:
+        print(f"{row['stage']} failed: {row['detail']}", file=sys.stderr)
+    return 1 if failed else 0
 
 
 if __name__ == "__main__":

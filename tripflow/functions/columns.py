@@ -49,7 +49,7 @@ def miles_to_km(miles) -> Column:
 def percent(part, whole, digits: int = 2) -> Column:
     """``part / whole * 100`` rounded half away from zero; 0.0 for an empty whole."""
     whole_c = _col(whole)
-    return F.when(whole_c > 0, F.round(_col(part) / whole_c * F.lit(100.0), digits)).otherwise(
+    return F.when(whole_c > 0, F.round(_col(part) * F.lit(100.0) / whole_c, digits)).otherwise(
         F.lit(0.0)
     )
 

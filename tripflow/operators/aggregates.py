@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripflow.config import DEFAULT_ROUTES, RouteParams
 from tripflow.functions.columns import per_km, pickup_hour, year_month
-from tripflow.operators.sizing import broadcast_if_small
 
 
 def route_stats(silver: DataFrame, params: RouteParams = DEFAULT_ROUTES) -> DataFrame:
@@ -168,7 +167,7 @@ def zone_pickup_dropoff_balance(silver: DataFrame) -> DataFrame:
 
 def unmatched_zone_trips(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone ids used by trips that have no row in the zone dimension, with pickups and drop-offs."""
-    known = broadcast_if_small(zones.select("LocationID"))
+    known = zones.select("LocationID")
     return (
         zone_pickup_dropoff_balance(silver)
         .join(known, "LocationID", "left_anti")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripflow.config import DEFAULT_RULES, CleaningRules
 from tripflow.functions.columns import duration_minutes
-from tripflow.operators.sizing import broadcast_if_small
 from tripflow.sources.schemas import NORMALIZED_COLUMNS
 
 # Pickup and drop-off column names of each fleet's files.
@@ -53,27 +52,17 @@ def to_common_types(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-# Largest dataset list turned into a literal filter on the trip scan.
-MAX_LISTED_MONTHS = 10_000
-
-
 def select_datasets(trips: DataFrame, datasets: DataFrame, fleet: str) -> DataFrame:
     """The fleet's rows whose ``file_month`` is a listed month of that fleet, with ``month`` added.
 
-    The dataset list is a small control table. Up to ``MAX_LISTED_MONTHS``
-    months it becomes a literal ``IN`` filter, which Parquet evaluates
+    The dataset list is a small control table. Its months become a literal ``IN`` filter, which Parquet evaluates
     against row-group statistics (monthly files hold one label each, so
     unlisted months are skipped without being read) and which prunes
-    folders when trips are partitioned by ``file_month``. A longer list is
-    applied as a semi-join instead.
+    folders when trips are partitioned by ``file_month``.
     """
     months = datasets.filter(F.col("fleet") == fleet).select(F.col("month").alias("file_month")).distinct()
-    if trips.isStreaming or months.count() > MAX_LISTED_MONTHS:
-        chosen = trips.join(broadcast_if_small(months), "file_month", "left_semi").select(*trips.columns)
-    else:
-        listed = [r["file_month"] for r in months.collect()]
-        chosen = trips.filter(F.col("file_month").isin(listed))
-    return chosen.withColumn("month", F.col("file_month"))
+    listed = [r["file_month"] for r in months.collect()]
+    return trips.filter(F.col("file_month").isin(listed)).withColumn("month", F.col("file_month"))
 
 
 def normalize_dataset(trips: DataFrame, fleet: str) -> DataFrame:

@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import haversine_miles, safe_ratio
-from tripflow.operators.sizing import broadcast_if_small
-
-# Largest zone-point table broadcast whole for the all-pairs table (its square).
-MAX_ZONE_POINTS = 5_000
+from tripflow.operators.enrich import with_both_ends
 
 
 def zone_pair_great_circle(points: DataFrame) -> DataFrame:
     """Great-circle miles for every ordered pair of distinct zone ids.
 
     The pair table is the square of the zone-point dimension by definition.
-    Up to ``MAX_ZONE_POINTS`` zones one side is broadcast and each task pairs
-    its zones with all of them; a larger dimension is paired without the
-    hint, so Spark distributes the product over both sides instead of
-    shipping one side whole.
     """
     a = points.select(
         F.col("LocationID").alias("from_id"), F.col("latitude").alias("lat1"), F.col("longitude").alias("lon1")
@@ -27,25 +20,14 @@ def zone_pair_great_circle(points: DataFrame) -> DataFrame:
     b = points.select(
         F.col("LocationID").alias("to_id"), F.col("latitude").alias("lat2"), F.col("longitude").alias("lon2")
     )
-    if points.count() <= MAX_ZONE_POINTS:
-        b = F.broadcast(b)
     return a.join(b, F.col("from_id") != F.col("to_id"), "inner").select(
         "from_id", "to_id", haversine_miles("lat1", "lon1", "lat2", "lon2").alias("miles")
     )
 
 
 def with_zone_points(df: DataFrame, points: DataFrame, pu: str = "PULocationID", do: str = "DOLocationID") -> DataFrame:
-    """Attach both ends' coordinates by two broadcast left joins on the zone id."""
-    p = broadcast_if_small(points.select("LocationID", "latitude", "longitude"))
-    return df.join(
-        p.select(F.col("LocationID").alias(pu), F.col("latitude").alias("_lat1"), F.col("longitude").alias("_lon1")),
-        pu,
-        "left",
-    ).join(
-        p.select(F.col("LocationID").alias(do), F.col("latitude").alias("_lat2"), F.col("longitude").alias("_lon2")),
-        do,
-        "left",
-    )
+    """Attach both ends' coordinates as ``_lat1``, ``_lon1`` and ``_lat2``, ``_lon2``."""
+    return with_both_ends(df, points, {"latitude": ("_lat1", "_lat2"), "longitude": ("_lon1", "_lon2")}, (pu, do))
 
 
 def great_circle_between(df: DataFrame, points: DataFrame, out: str = "great_circle_miles") -> DataFrame:

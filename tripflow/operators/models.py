@@ -29,13 +29,13 @@ def prediction_column(label: str) -> str:
 
 
 def with_split(df: DataFrame, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
-    """Add ``side``: each row goes to ``train`` with probability ``train_ratio``, independently, seeded.
+    """Add ``side``: each row goes to ``train`` with probability ``train_ratio``, by a seeded hash of its values.
 
-    Persist the result before using both sides so each row keeps its side.
+    So a row keeps its side however the table is partitioned, and equal rows
+    are never on both sides.
     """
-    return df.withColumn(
-        "side", F.when(F.rand(params.seed) < F.lit(params.train_ratio), F.lit(TRAIN)).otherwise(F.lit(TEST))
-    )
+    draw = F.pmod(F.xxhash64(F.lit(params.seed), *df.columns), F.lit(1_000_000)) / 1_000_000
+    return df.withColumn("side", F.when(draw < F.lit(params.train_ratio), F.lit(TRAIN)).otherwise(F.lit(TEST)))
 
 
 def split_train_test(df: DataFrame, params: ModelParams = DEFAULT_MODEL) -> tuple[DataFrame, DataFrame, DataFrame]:

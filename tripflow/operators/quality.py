@@ -26,6 +26,17 @@ def cleaning_metrics(raw: DataFrame, datasets: DataFrame, rules: CleaningRules =
         F.count(F.lit(1)).alias("raw_count"),
         F.count_if(is_valid(rules)).alias("clean_count"),
     )
+    return _with_share_removed(datasets, counts)
+
+
+def stored_cleaning_metrics(raw: DataFrame, silver: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The same metrics from a Silver table that has been made of ``raw``, of which only the month labels are read."""
+    before = raw.groupBy("fleet", "month").agg(F.count(F.lit(1)).alias("raw_count"))
+    after = silver.groupBy("fleet", "month").agg(F.count(F.lit(1)).alias("clean_count"))
+    return _with_share_removed(datasets, before.join(after, ["fleet", "month"], "left"))
+
+
+def _with_share_removed(datasets: DataFrame, counts: DataFrame) -> DataFrame:
     out = _per_dataset(datasets, counts, ["raw_count", "clean_count"])
     return out.select(
         "fleet",

@@ -19,7 +19,6 @@ from tripflow.config import DEFAULT_FLOORS, DEFAULT_ROUTES, Floors, RouteParams
 from tripflow.functions.columns import floor_at, miles_to_km, ratio_or_zero, trimmed_lower, weekend_flag
 from tripflow.operators.models import predict
 from tripflow.operators.quality import MISSING_TEXT, distinct_boroughs, quarantine_reasons
-from tripflow.operators.sizing import broadcast_if_small
 
 # Shown in place of a borough that is missing or unknown.
 MISSING_BOROUGH = "–"
@@ -63,7 +62,7 @@ def resolve_request_zones(requests: DataFrame, zones: DataFrame) -> DataFrame:
     Names match exactly (nothing trimmed). An unmatched or null name gives a
     null id and the borough ``–``. Two broadcast left joins on the name index.
     """
-    idx = broadcast_if_small(zone_name_index(zones))
+    idx = zone_name_index(zones)
     origin = idx.select(
         F.col("Zone").alias("origin_zone"), F.col("zone_id").alias("PULocationID"), F.col("zone_borough").alias("_pub")
     )
@@ -87,7 +86,7 @@ def validate_requests(resolved: DataFrame, zones: DataFrame) -> DataFrame:
     A borough filter must equal a borough of the dimension exactly; a null
     filter means every borough. Null fails every other check.
     """
-    boroughs = broadcast_if_small(distinct_boroughs(zones).select(F.col("Borough").alias("borough_filter"), F.lit(True).alias("_bf_ok")))
+    boroughs = distinct_boroughs(zones).select(F.col("Borough").alias("borough_filter"), F.lit(True).alias("_bf_ok"))
     df = resolved.join(boroughs, "borough_filter", "left")
     fleet = trimmed_lower("fleet")
 
@@ -139,7 +138,7 @@ def spread_by_request(df: DataFrame, partitions: int | None = None) -> DataFrame
 
 
 def _route_lookup(routes: DataFrame) -> DataFrame:
-    return broadcast_if_small(routes.select("PULocationID", "DOLocationID", F.col("dist_media_miles").alias("_route_miles")))
+    return routes.select("PULocationID", "DOLocationID", F.col("dist_media_miles").alias("_route_miles"))
 
 
 def with_route_distance(df: DataFrame, routes: DataFrame, params: RouteParams = DEFAULT_ROUTES) -> DataFrame:
@@ -168,8 +167,9 @@ def destination_candidates(
         z.withColumn("_scope", F.lit(None).cast("string"))
     )
     req = valid.drop("DOLocationID", "DOBorough", "trip_distance", "dist_est", "dist_km")
+    # Two rows per zone: the zones are sent to the requests, which keep their partitioning.
     pairs = req.join(
-        broadcast_if_small(scoped), req["borough_filter"].eqNullSafe(scoped["_scope"]), "inner"
+        F.broadcast(scoped), req["borough_filter"].eqNullSafe(scoped["_scope"]), "inner"
     ).filter(F.col("DOLocationID") != F.col("PULocationID"))
     return with_route_distance(pairs.drop("_scope"), routes, params)
 

@@ -15,7 +15,7 @@ from tripflow.operators.aggregates import hourly_kpis, layer_row_counts, route_s
 from tripflow.operators.cleaning import normalized_raw_trips, valid_trips
 from tripflow.operators.enrich import silver_trips
 from tripflow.operators.features import trip_features, training_table
-from tripflow.operators.quality import cleaning_metrics
+from tripflow.operators.quality import cleaning_metrics, stored_cleaning_metrics
 from tripflow.sources.tables import (
     read_datasets,
     read_layer,
@@ -69,6 +69,9 @@ def bronze_to_silver(
 ) -> tuple[DataFrame, int]:
     """Clean every listed dataset, write Silver (replacing it) and record per-dataset counts.
 
+    The trips are read once, for Silver. The counts come from the stored Silver
+    table and from a scan of the month labels alone.
+
     Returns the cleaning metrics read back from storage and the number of
     Silver rows, counted while the table is written.
     """
@@ -76,10 +79,11 @@ def bronze_to_silver(
     raw = raw_trips(spark, lake, datasets)
     written = Observation("silver")
     silver = clean_silver(spark, lake, raw, rules).observe(written, F.count(F.lit(1)).alias("rows"))
-    write_silver(silver, lake.silver_path)
-    _write_metrics(cleaning_metrics(raw, datasets, rules), lake.metrics_path)
     with lake.lock:
-        lake.built.add("silver")
+        lake.record("silver", complete=False)
+        write_silver(silver, lake.silver_path)
+        _write_metrics(stored_cleaning_metrics(raw, read_silver(spark, lake.silver_path), datasets), lake.metrics_path)
+        lake.record("silver", complete=True)
     return read_cleaning_metrics(spark, lake), int(written.get["rows"])
 
 
@@ -88,20 +92,30 @@ def refresh_silver_partition(
 ) -> DataFrame:
     """Rebuild one (fleet, month) dataset and replace only its Silver partition and metrics.
 
-    Returns the dataset's new cleaning metrics.
+    Returns the dataset's new cleaning metrics. A dataset that is not listed is
+    an error. One without clean rows gets no partition; if it had one, that is
+    left without rows.
     """
     datasets = read_datasets(spark, lake.input("datasets")).filter(
         (F.col("fleet") == fleet) & (F.col("month") == month)
     )
+    if datasets.isEmpty():
+        raise ValueError(f"{fleet} {month} is not a listed dataset")
     raw = raw_trips(spark, lake, datasets)
-    write_silver_partition(clean_silver(spark, lake, raw, rules), lake.silver_path, fleet, month)
-    _write_metrics(cleaning_metrics(raw, datasets, rules), lake.metrics_path, fleet, month)
+    clean = clean_silver(spark, lake, raw, rules)
+    chosen = (F.col("fleet") == fleet) & (F.col("month") == month)
+    with lake.lock:
+        lake.record("silver", complete=False)
+        if not (read_silver(spark, lake.silver_path).filter(chosen).isEmpty() and clean.isEmpty()):
+            write_silver_partition(clean, lake.silver_path, fleet, month)
+        _write_metrics(cleaning_metrics(raw, datasets, rules), lake.metrics_path, fleet, month)
+        lake.record("silver", complete=True)
     return read_cleaning_metrics(spark, lake).filter((F.col("fleet") == fleet) & (F.col("month") == month))
 
 
 def ensure_silver(spark: SparkSession, lake: Lakehouse) -> None:
     with lake.lock:
-        if "silver" not in lake.built:
+        if not lake.is_current("silver"):
             bronze_to_silver(spark, lake)
 
 
@@ -121,11 +135,11 @@ def silver_to_gold(spark: SparkSession, lake: Lakehouse, feature_files: int | No
     """
     s = silver(spark, lake)
     features = trip_features(s)
+    lake.record("gold", complete=False)
     write_gold(training_table(features), lake.gold_path(GOLD_FEATURES), feature_files)
     write_gold(route_stats(s), lake.gold_path(GOLD_ROUTES))
     write_gold(hourly_kpis(s), lake.gold_path(GOLD_HOURLY), 1)
-    with lake.lock:
-        lake.built.add("gold")
+    lake.record("gold", complete=True)
     return layer_row_counts(
         {
             "silver": read_silver(spark, lake.silver_path),
@@ -138,7 +152,7 @@ def silver_to_gold(spark: SparkSession, lake: Lakehouse, feature_files: int | No
 
 def ensure_gold(spark: SparkSession, lake: Lakehouse) -> None:
     with lake.lock:
-        if "gold" not in lake.built:
+        if not (lake.is_current("silver") and lake.is_current("gold")):
             silver_to_gold(spark, lake)
 
 

@@ -137,7 +137,7 @@ counts AS (SELECT fleet, month, count(*) AS raw_count, count(*) FILTER (WHERE is
            FROM checked GROUP BY fleet, month)
 SELECT d.fleet, d.month, coalesce(c.raw_count, 0) AS raw_count, coalesce(c.clean_count, 0) AS clean_count,
        CASE WHEN coalesce(c.raw_count, 0) > 0
-            THEN round(CAST(c.raw_count - c.clean_count AS DOUBLE) / c.raw_count * 100.0, 2) ELSE 0.0 END AS removed_pct
+            THEN round((c.raw_count - c.clean_count)::DOUBLE * 100.0 / c.raw_count, 2) ELSE 0.0 END AS removed_pct
 FROM datasets d LEFT JOIN counts c ON d.fleet = c.fleet AND d.month = c.month
 """
 
@@ -352,7 +352,7 @@ FROM datasets d LEFT JOIN counts c ON d.fleet = c.fleet AND d.month = c.month
 VENDOR_REJECTION_RATES = f"""
 WITH {_RAW}, {_FLAGS}
 SELECT fleet, VendorID, count(*) AS raw_count, count(*) FILTER (WHERE is_valid) AS clean_count,
-       round(CAST(count(*) - count(*) FILTER (WHERE is_valid) AS DOUBLE) / count(*) * 100.0, 2) AS removed_pct
+       round((count(*) - count(*) FILTER (WHERE is_valid))::DOUBLE * 100.0 / count(*), 2) AS removed_pct
 FROM checked GROUP BY fleet, VendorID
 """
 
@@ -429,7 +429,7 @@ SELECT request_id, PULocationID, DOLocationID, trip_distance, dist_est, dist_km
 REQUEST_ROUTE_COVERAGE = f"""
 WITH {_REQUEST_DISTANCE}
 SELECT PUBorough, count(*) AS n_requests, count(*) FILTER (WHERE dist_est) AS n_fallback,
-       round(CAST(count(*) FILTER (WHERE dist_est) AS DOUBLE) / count(*) * 100.0, 2) AS fallback_pct
+       round((count(*) FILTER (WHERE dist_est))::DOUBLE * 100.0 / count(*), 2) AS fallback_pct
 FROM distance GROUP BY PUBorough
 """
 

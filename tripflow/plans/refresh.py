@@ -44,5 +44,5 @@ def full_refresh(spark: SparkSession, lake: Lakehouse) -> DataFrame:
             report.append((order, name, "ok", time.monotonic() - start, detail))
         except Exception as exc:  # a failed stage is reported, and later stages are skipped
             failed = True
-            report.append((order, name, "failed", time.monotonic() - start, f"{type(exc).__name__}: {exc}"[:500]))
+            report.append((order, name, "failed", time.monotonic() - start, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -33,17 +34,21 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
     checkpoint their lineage every ``checkpoint_interval`` rounds into the
     shared checkpoint folder. The held-out rows are stored beside the
     models so later evaluations use exactly the rows the models never saw.
+    Models, held-out rows and metrics form a new set, which takes the place of
+    the last one only once it is complete.
     Returns the metrics table read back.
     """
     work_root(spark)
+    version = str(time.time_ns())
     table = at_least_parallelism(batch.gold(spark, lake, batch.GOLD_FEATURES))
     split, train, test = split_train_test(table, params)
     try:
         sides = {r["side"]: r["n"] for r in split.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-        test.write.mode("overwrite").parquet(lake.holdout_path)
+        test.write.parquet(lake.model_path("holdout", version))
+
         def fit_and_score(label: str) -> DataFrame:
             model = fit_regressor(train, label, params)
-            persist_model(model, lake.model_path(label))
+            persist_model(model, lake.model_path(label, version))
             return regression_metrics(model.transform(test), label).select(
                 F.lit(label).alias("label"),
                 F.lit(sides.get(TRAIN, 0)).cast("long").alias("n_train"),
@@ -61,18 +66,18 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
         metrics = parts[0]
         for p in parts[1:]:
             metrics = metrics.unionByName(p)
-        metrics.coalesce(1).write.mode("overwrite").parquet(lake.model_metrics_path)
+        metrics.coalesce(1).write.parquet(lake.model_path("metrics", version))
     finally:
         split.unpersist()
     with lake.lock:
-        lake.built.add("models")
+        lake.record("models", complete=True, version=version)
         lake.loaded.clear()
-    return spark.read.schema(METRICS_SCHEMA).parquet(lake.model_metrics_path)
+    return spark.read.schema(METRICS_SCHEMA).parquet(lake.model_path("metrics", version))
 
 
 def ensure_models(spark: SparkSession, lake: Lakehouse) -> None:
     with lake.lock:
-        if "models" not in lake.built:
+        if not all(map(lake.is_current, ("silver", "gold", "models"))):
             train_models(spark, lake)
 
 
@@ -85,12 +90,13 @@ def stored_models(spark: SparkSession, lake: Lakehouse) -> tuple[PipelineModel,
     ensure_models(spark, lake)
     with lake.lock:
         for label in ("fare_amount", "duration_min"):
-            if label not in lake.loaded:
-                lake.loaded[label] = load_model(lake.model_path(label))
-        return lake.loaded["fare_amount"], lake.loaded["duration_min"]
+            path = lake.model_path(label)
+            if path not in lake.loaded:
+                lake.loaded[path] = load_model(path)
+        return lake.loaded[lake.model_path("fare_amount")], lake.loaded[lake.model_path("duration_min")]
 
 
 def holdout(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """The held-out rows of the stored models (trained first if this lakehouse has none)."""
     ensure_models(spark, lake)
-    return spark.read.parquet(lake.holdout_path)
+    return spark.read.parquet(lake.model_path("holdout"))
