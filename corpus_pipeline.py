@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import bpe, decontaminate, jaccard, langid, suffixes
-from tripflow.llm.queries import table, vocabulary_path
+from tripflow.llm.queries import checkpoint_folder, table, vocabulary_path
 
 LEAST_LANGUAGE_SCORE = 0.3
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to the documents of a folder; stage results go under ``spark.checkpoint.dir``."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4()}"
+    folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
