@@ -107,7 +107,10 @@ def leaks_in(words: np.ndarray, items: Items, search: Search) -> Iterator[tuple[
         own = items.words[item[a]]
         slack = len(own) // 2 + 2
         begin = max(0, int(start[a]) - slack)
-        score, end = align(own, words[begin : int(start[b - 1]) + len(own) + slack])
+        region = words[begin : int(start[b - 1]) + len(own) + slack]
+        if np.isin(own, region).sum() < search.least_share * len(own):  # even if all of these words matched, the score would be too low
+            continue
+        score, end = align(own, region)
         share = score / (MATCH * len(own))
         if share >= search.least_share and share > best.get(item[a], (0, 0))[0]:
             best[item[a]] = share, begin + end
