@@ -126,7 +126,7 @@ def commonness(described: DataFrame) -> np.ndarray:
 def possible_links(
     docs: DataFrame, text_col: str, levels: np.ndarray, size: int, percent: int, sign: Callable = rarest, members: np.ndarray | None = None
 ) -> DataFrame:
-    """Pairs of nodes that chain up all nodes which share a key and have sizes that allow a link.
+    """Pairs of nodes that tie together all nodes which share a key and have sizes that allow a link; pairs can repeat.
 
     ``sign`` gives the keys of a shingle set, one of which any two linked sets
     share. With a bitmap of ``members``, other nodes are left out.
@@ -153,9 +153,12 @@ def possible_links(
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "node", "size"])
 
     listed = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "shingle long, node long, size int")
-    before = "over (partition by shingle order by size, node)"
-    pairs = listed.selectExpr("node as a", f"lag(node) {before} as b", "size", f"lag(size) {before} as smaller")
-    return pairs.where(f"a <> b and 100L * smaller >= {percent}L * size").select("a", "b").distinct()
+    # Sorted by size, the nodes of a key fall into runs without a gap too wide for a link; each is tied to the first of its run.
+    order = "over (partition by shingle order by size, node)"
+    until = "over (partition by shingle order by size, node rows between unbounded preceding and current row)"
+    gap = f"coalesce(100L * lag(size) {order} < {percent}L * size, true)"
+    runs = listed.selectExpr("shingle", "node", "size", f"if({gap}, node, null) as head")
+    return runs.selectExpr("node as a", f"last_value(head) ignore nulls {until} as b").where("a <> b")
 
 
 class Lists:
@@ -228,7 +231,7 @@ def member_bits(members: DataFrame) -> np.ndarray:
 
     out = np.zeros((1 << part_bits, (1 << (MEMBER_BITS - part_bits)) // 8), np.uint8)
     parts = members.select("node", F.expr(f"cast(shiftrightunsigned(node, {64 - part_bits}) as int)").alias("part"))
-    for row in parts.groupBy("part").applyInArrow(mark, "part int, bits binary").toLocalIterator():
+    for row in parts.groupBy("part").applyInArrow(mark, "part int, bits binary").collect():  # a bitmap of fixed size
         out[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
@@ -298,7 +301,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("_id").alias("_id"), F.max("n_shingles").alias("n_shingles"))
     levels = commonness(described)
     # Single shingles are few but tie together documents that share a passage; runs part these again.
-    wide = connected_components(possible_links(docs, "_text", levels, size, percent))
+    wide = possible_links(docs, "_text", levels, size, percent).select(F.explode(F.array("a", "b")).alias("node")).distinct()
     clusters = connected_components(possible_links(docs, "_text", levels, size, percent, rarest_runs, member_bits(wide)))
     members = nodes.join(clusters.withColumnRenamed("component", "cluster"), "node")
     texts = member_texts(docs, "_text", member_bits(members), size)
