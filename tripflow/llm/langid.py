@@ -86,7 +86,7 @@ def document_frequencies(docs: DataFrame, text_col: str) -> tuple[int, np.ndarra
 
     partial = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "gram int, n long")
     totals = np.zeros(BUCKETS + 1, np.int64)
-    for row in partial.groupBy("gram").agg(F.sum("n").alias("n")).toLocalIterator():
+    for row in partial.groupBy("gram").agg(F.sum("n").alias("n")).collect():  # at most one row per bucket of n-grams
         totals[row["gram"]] = row["n"]
     return int(totals[-1]), totals[:-1]
 

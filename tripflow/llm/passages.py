@@ -111,7 +111,7 @@ def recurring_filter(docs: DataFrame, unit: Unit) -> np.ndarray:
 
     listed = docs.select("text").mapInArrow(run, "bucket int, anchors binary")
     out = np.zeros((1 << BUCKET_BITS, (1 << (FILTER_BITS - BUCKET_BITS)) // 8), np.uint8)
-    for row in listed.groupBy("bucket").applyInArrow(mark, "bucket int, bits binary").toLocalIterator():
+    for row in listed.groupBy("bucket").applyInArrow(mark, "bucket int, bits binary").collect():  # a bitmap of fixed size
         out[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
