@@ -38,16 +38,13 @@ def trip_duration(df: DataFrame) -> DataFrame:
 def to_common_types(df: DataFrame) -> DataFrame:
     """Keep the normalised columns and cast each to its common type.
 
-    Code columns go through ``try_cast`` so that a NaN or out-of-range code
-    becomes null instead of failing the job under ANSI mode.
+    A value that does not fit its common type, such as a NaN code, becomes null.
     """
     cols = []
     for name, dtype in NORMALIZED_COLUMNS:
         c = F.col(name)
-        if name == "payment_type":
+        if df.schema[name].dataType != dtype:
             c = c.try_cast(dtype)
-        elif df.schema[name].dataType != dtype:
-            c = c.cast(dtype)
         cols.append(c.alias(name))
     return df.select(*cols)
 

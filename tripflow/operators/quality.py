@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.config import DEFAULT_RULES, CleaningRules
 from tripflow.functions.columns import percent
-from tripflow.operators.cleaning import is_valid, rule_checks, select_datasets
+from tripflow.operators.cleaning import FLEET_TIME_COLUMNS, is_valid, rule_checks, select_datasets
+from tripflow.sources.schemas import SILVER_FILE_SCHEMA
 
 MISSING_TEXT = "N/A"
+SCHEMA_DRIFT = "fleet string, month string, column_name string, stored_type string, common_type string, needs_cast boolean"
 
 
 def _per_dataset(datasets: DataFrame, counts: DataFrame, fill: list[str]) -> DataFrame:
@@ -137,3 +140,19 @@ __all__ = [
     "vendor_rejection_rates",
     "zone_name_collisions",
 ]
+
+
+def schema_drift(stored: Iterable[tuple[str, str, StructType]], spark: SparkSession) -> DataFrame:
+    """One row per dataset and stored column: its stored type beside the type it has in Silver.
+
+    ``stored`` gives fleet, month and schema of each dataset. Columns that
+    Silver does not take have no common type and need no cast.
+    """
+    common = {c.name: c.dataType.simpleString() for c in SILVER_FILE_SCHEMA}
+    rows = []
+    for fleet, month, schema in stored:
+        times = dict(zip(FLEET_TIME_COLUMNS[fleet], ("pickup_datetime", "dropoff_datetime"), strict=True))
+        for column in schema:
+            kind, wanted = column.dataType.simpleString(), common.get(times.get(column.name, column.name))
+            rows.append((fleet, month, column.name, kind, wanted, wanted is not None and wanted != kind))
+    return spark.createDataFrame(rows, SCHEMA_DRIFT)

@@ -101,7 +101,14 @@ def refresh_silver_partition(
     )
     if datasets.isEmpty():
         raise ValueError(f"{fleet} {month} is not a listed dataset")
-    raw = raw_trips(spark, lake, datasets)
+    replace_partition(spark, lake, raw_trips(spark, lake, datasets), datasets, fleet, month, rules)
+    return read_cleaning_metrics(spark, lake).filter((F.col("fleet") == fleet) & (F.col("month") == month))
+
+
+def replace_partition(
+    spark: SparkSession, lake: Lakehouse, raw: DataFrame, datasets: DataFrame, fleet: str, month: str, rules: CleaningRules
+) -> None:
+    """Make the clean rows of one dataset's normalised ``raw`` trips its Silver partition, and record its counts."""
     clean = clean_silver(spark, lake, raw, rules)
     chosen = (F.col("fleet") == fleet) & (F.col("month") == month)
     with lake.lock:
@@ -110,7 +117,6 @@ def refresh_silver_partition(
             write_silver_partition(clean, lake.silver_path, fleet, month)
         _write_metrics(cleaning_metrics(raw, datasets, rules), lake.metrics_path, fleet, month)
         lake.record("silver", complete=True)
-    return read_cleaning_metrics(spark, lake).filter((F.col("fleet") == fleet) & (F.col("month") == month))
 
 
 def ensure_silver(spark: SparkSession, lake: Lakehouse) -> None:

@@ -22,8 +22,9 @@ from tripflow.operators.cleaning import valid_trips as _valid
 from tripflow.operators.features import trip_features as _features
 from tripflow.operators.features import training_table
 from tripflow.operators.sizing import at_least_parallelism
-from tripflow.plans import batch, refresh, training
+from tripflow.plans import backfill, batch, refresh, training
 from tripflow.sources.tables import (
+    late_files,
     read_datasets,
     read_quote_requests,
     read_silver,
@@ -67,6 +68,22 @@ def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valid(normalized_raw_trips(spark, data_dir))
 
 
+def silver_schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored type of every source column of each batch dataset and monthly file, beside its type in Silver."""
+    listed = [(*row, f"{row['fleet']}_trips") for row in _datasets(spark, data_dir).distinct().collect()]
+    lake = lakehouse(spark, data_dir)
+    schemas = {name: read_trips(spark, lake.input(name)).drop("file_month").schema for name in {name for *_, name in listed}}
+    stored = [(fleet, month, schemas[name]) for fleet, month, name in listed]
+    stored += [(fleet, month, read_trips(spark, path).schema) for fleet, month, path in late_files(spark, data_dir)]
+    return quality.schema_drift(stored, spark)
+
+
+def backfill_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver with the late monthly files added, in a copy of its own so that other queries keep their results."""
+    copy = backfill.separate_copy(spark, lakehouse(spark, data_dir), "backfill")
+    return backfill.add_monthly_files(spark, copy, late_files(spark, data_dir))
+
+
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and clean counts per listed dataset and the share removed."""
     return quality.cleaning_metrics(normalized_raw_trips(spark, data_dir), _datasets(spark, data_dir))

@@ -82,6 +82,15 @@ def read_monthly_trips(spark: SparkSession, root: str, fleet: str, months) -> Da
     return out
 
 
+def late_files(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
+    """Fleet, month and path of the tables in a folder that hold one monthly file each (``{fleet}_file_{yyyy}_{mm}.parquet``)."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*_file_*_*.parquet")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    names = sorted(status.getPath().getName() for status in found or [])
+    parts = [(name, *name.removesuffix(".parquet").split("_")) for name in names]
+    return [(fleet, f"{year}-{month}", f"{root.rstrip('/')}/{name}") for name, fleet, _, year, month in parts]
+
+
 def read_quote_requests(spark: SparkSession, path: str) -> DataFrame:
     """What-if quote requests as submitted."""
     return spark.read.schema(REQUEST_SCHEMA).parquet(path)
