@@ -127,3 +127,14 @@ def test_lines_that_many_documents_share_are_removed(spark, nothing):
     assert [found[n]["kept"] for n in range(8)] == [True, False, False, False, False, True, False, False]
     assert found[1]["n_words_left"] == 60 and found[6]["n_words"] == 0 and found[7]["base_failed"]
     assert lines.judged(nothing).count() == 0
+
+
+@pytest.mark.parametrize("size", [40, 400])
+def test_lines_are_common_by_their_share_of_a_host(spark, size):
+    shared, rare = (" ".join(f"{c}{i}" for i in range(100)) for c in "sr")
+    ends = ["\n" + shared if n % 10 == 0 else "\n" + rare if n % 40 == 1 else "" for n in range(size)]
+    texts = [" ".join(f"d{n}w{i}" for i in range(60)) + end for n, end in enumerate(ends)]
+    texts += [texts[1]] * size  # copies of one document do not make its lines common
+    docs = spark.createDataFrame([(n, t, "host", None) for n, t in enumerate(texts)], SCHEMA)
+    dropped = {r["doc_id"] for r in lines.judged(docs).where("not kept").collect()}
+    assert dropped == set(range(10, size, 10))

@@ -46,16 +46,25 @@ def line_facts(text: str) -> tuple[int, dict[int, int]]:
 
 
 def judged(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", most_documents: int = 100, least_left: float = 0.5
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    host_col: str = "source",
+    most_documents: int = 3,
+    most_share: float = 0.05,
+    least_left: float = 0.5,
 ) -> DataFrame:
     """Counts and verdicts for every row.
 
     A document fails the base rules with fewer than 50 words, or with over half
     of its words in repeated three-word runs. A line (in any case and spacing)
-    that over ``most_documents`` documents of one host hold is removed from all
-    of them but the one with the smallest id. A document is ``kept`` if it passes
-    the base rules and at least ``least_left`` of its words remain. Null texts
-    are empty; rows without a host form one host. Other columns are not carried.
+    is common if over ``most_share`` of a host's documents hold it, and more than
+    ``most_documents``, so that chance repeats on a small host do not count;
+    equal texts are one document here, and empty ones none. A common line is
+    removed from all documents of the host but the one with the smallest id. A
+    document is ``kept`` if it passes the base rules and at least ``least_left``
+    of its words remain. Null texts are empty; rows without a host form one host.
+    Other columns are not carried.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -65,7 +74,7 @@ def judged(
             n_words, n_repeat = repeated_words(batch.column(1))
             facts = [line_facts(t) for t in texts]
             return {
-                "id": batch.column(0), "host": batch.column(2), "n_words": n_words,
+                "id": batch.column(0), "host": batch.column(2), "content": [xxhash.xxh3_64_intdigest(t.encode()) - 2**63 for t in texts], "n_words": n_words,
                 "word_chars": [len(t) - sum(map(t.count, " \t\n\v\f\r")) for t in texts],
                 "n_symbols": [sum(map(t.count, SYMBOLS)) for t in texts],
                 "n_dup_lines": [f[0] for f in facts], "n_repeat_words": n_repeat,
@@ -75,11 +84,13 @@ def judged(
         return work
 
     source = docs.select(F.col(id_col), F.col(text_col).cast("string"), F.coalesce(F.col(host_col).cast("string"), F.lit("")))
-    facts = map_batches(source, make, f"id {kind}, host string, {COUNTS}, lines array<long>, sizes array<long>")
+    facts = map_batches(source, make, f"id {kind}, host string, content long, {COUNTS}, lines array<long>, sizes array<long>")
     facts = facts.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    lines = facts.select("row", "id", "host", F.explode(F.arrays_zip("lines", "sizes")).alias("l")).select("row", "id", "host", "l.lines", "l.sizes")
-    common = lines.groupBy("host", "lines").agg(F.count("*").alias("n"), F.min("id").alias("first")).where(F.col("n") > most_documents)
-    removed = lines.join(common.drop("n"), ["host", "lines"]).where(~F.col("id").eqNullSafe(F.col("first"))).groupBy("row").agg(F.sum("sizes").alias("removed"))
+    lines = facts.select("row", "id", "host", "content", F.explode(F.arrays_zip("lines", "sizes")).alias("l")).select("row", "id", "host", "content", "l.lines", "l.sizes")
+    hosts = facts.where("size(lines) > 0").groupBy("host").agg(F.count_distinct("content").alias("documents"))
+    held = lines.groupBy("host", "lines").agg(F.count_distinct("content").alias("n"), F.min("id").alias("first")).where(F.col("n") > most_documents)
+    common = held.join(hosts, "host").where(F.col("n") > most_share * F.col("documents")).select("host", "lines", "first")
+    removed = lines.join(common, ["host", "lines"]).where(~F.col("id").eqNullSafe(F.col("first"))).groupBy("row").agg(F.sum("sizes").alias("removed"))
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     found = facts.drop("lines", "sizes").join(removed, "row", "left").withColumn("base_failed", failed)
