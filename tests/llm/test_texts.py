@@ -59,3 +59,54 @@ def test_licences_by_the_order_of_their_sentences():
     bsd = "All rights reserved.\nRedistribution and use in source and binary forms, with or without modification, are permitted"
     assert licences.licences_in(bsd) == ["BSD"]
     assert licences.licences_in(None) == licences.licences_in("a licence") == []
+
+
+NOTICES = {
+    "Apache-2.0": """Copyright 2020 Someone. All rights reserved.
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "BSD": """All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "The text is available under the Creative Commons Attribution-ShareAlike 4.0 License;",
+}
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+for licence, name, version in [
+    ("GPL-2.0", "General Public License", "2"),
+    ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+]:
+    NOTICES[licence] = GNU_NOTICE.format(name, version)
+
+
+@pytest.mark.parametrize("licence", NOTICES)
+def test_standard_notices_name_their_licence(licence):
+    assert licences.licences_in(f"Some text.\n\n{NOTICES[licence]}\n\nMore text.") == [licence]

@@ -14,40 +14,102 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import map_batches
 
-# Known sentences, normalised as normal() does: identifier, then its wordings.
+# Names of licences as they follow "licensed under the" and the like.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache Software License 2.0", "Apache 2.0 License", "Apache 2.0"],
+    "MIT": ["MIT License", "MIT Licence", "MIT", "Expat License"],
+    "BSD": ["BSD License", "BSD Licence", "BSD", "New BSD License", "Modified BSD License", "Simplified BSD License"]
+    + [name for n in "234" for name in (f"BSD {n}-Clause", f"BSD {n}-Clause License", f"{n}-Clause BSD License")],
+    "ISC": ["ISC License", "ISC"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License v2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "Eclipse Public License v. 2.0", "Eclipse Public License v. 2.0 which is available at", "EPL 2.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "Creative Commons CC0 1.0 Universal License"],
+}
+GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+GNU_VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+for short, version in GNU_VERSIONS:
+    NAMES[f"{short}-{version}"] = [
+        f"{name}{before}{number}{after}"
+        for name in (f"GNU {GNU[short]}", f"GNU {short}", short)
+        for before in (", version ", " v", " ", "v")
+        for number in {version, version.removesuffix(".0")}
+        for after in ("", " only", " or later", " or any later version")
+    ]
+PARTS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
+for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        words = "-".join(PARTS[part] for part in kind.split("-"))
+        spelled = {words, words.replace("ShareAlike", "Share Alike").replace("NonCommercial", "Non-Commercial").replace("NoDerivatives", "NoDerivs")}
+        NAMES[f"CC-{kind}-{version}"] = [f"CC {kind} {version}"] + [
+            f"Creative Commons {name} {version}{where}{after}" for name in spelled for where in ("", " International", " Unported", " Generic") for after in ("", " License", " Licence")
+        ]
+NAMING = [f"{verb} under" for verb in ("licensed", "released", "distributed", "published", "available")] + ["subject to the terms of"]
+
+# Other known sentences: identifier, then its wordings in full or as they are commonly shortened.
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
+    "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
+    "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+)
+BSD_GRANT = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+GNU_GRANT = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation"
+ISC_GRANT = "Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted"
 SENTENCES = {
-    "apache-2-name": ["licensed under the apache license version 2 0"],
-    "apache-2-compliance": ["you may not use this file except in compliance with the license"],
-    "apache-2-copy": ["you may obtain a copy of the license at http www apache org licenses license 2 0"],
-    "mit-name": ["released under the mit license", "licensed under the mit license"],
-    "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software"],
-    "mit-as-is": ["the software is provided as is without warranty of any kind"],
-    "gpl-3-name": ["this work is licensed under the gnu general public license version 3", "licensed under the gnu general public license version 3"],
-    "cc-by-nc-4-name": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"],
-    "cc-by-4-name": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0"],
-    "bsd-redistribution": ["redistribution and use in source and binary forms with or without modification are permitted"],
-    "reserved": ["all rights reserved"],
+    "apache-2-compliance": ["you may not use this file except in compliance with the License."],
+    "apache-2-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "apache-2-title": ["Apache License Version 2.0, January 2004"],
+    "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software", f"{MIT_GRANT}, subject to the following conditions:"],
+    "mit-0-grant": [f"{MIT_GRANT}."],
+    "bsd-grant": [BSD_GRANT, f"{BSD_GRANT} provided that the following conditions are met:", f"{BSD_GRANT}, provided that the following conditions are met:"],
+    "isc-grant": [f"{ISC_GRANT.format(word)}, provided that the above copyright notice and this permission notice appear in all copies." for word in ("and", "and/or")],
+    "0bsd-grant": [f"{ISC_GRANT.format('and/or')}."],
+    "zlib-grant": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+        "subject to the following restrictions:"
+    ],
+    "unlicense-grant": ["This is free and unencumbered software released into the public domain."],
+    "cc0-title": ["CC0 1.0 Universal"],
+    "mpl-2-title": ["Mozilla Public License Version 2.0"],
+    "gpl-2-title": ["GNU General Public License Version 2, June 1991"],
+    "gpl-3-title": ["GNU General Public License Version 3, 29 June 2007"],
+    "lgpl-2-title": ["GNU Lesser General Public License Version 2.1, February 1999"],
+    "lgpl-3-title": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "agpl-3-title": ["GNU Affero General Public License Version 3, 19 November 2007"],
+    "reserved": ["All rights reserved."],
 }
+for short, name in GNU.items():
+    SENTENCES[f"{short}-grant"] = [GNU_GRANT.format(name)]
+for version in ("2", "2.1", "3"):
+    SENTENCES[f"version-{version}"] = [f"{either}version {version} of the License" for either in ("", "either ")]
+for short, version in GNU_VERSIONS:
+    SENTENCES[f"{short}-{version}-grant"] = [GNU_GRANT.format(f"{GNU[short]} version {version.removesuffix('.0')}")]
 # Rules: licence, then the sentences that must follow one another. Longer rules come first.
 RULES = [
-    ("BSD", ["reserved", "bsd-redistribution"]),
-    ("Apache-2.0", ["apache-2-name", "apache-2-compliance", "apache-2-copy"]),
-    ("Apache-2.0", ["apache-2-name", "apache-2-compliance"]),
-    ("MIT", ["mit-name", "mit-grant", "mit-as-is"]),
-    ("MIT", ["mit-grant", "mit-as-is"]),
-    ("Apache-2.0", ["apache-2-name"]),
-    ("MIT", ["mit-name"]),
+    *((f"{short}-{version}", [f"{short}-grant", f"version-{version.removesuffix('.0')}"]) for short, version in GNU_VERSIONS),
+    *((f"{short}-{version}", [f"{short}-{version}-grant"]) for short, version in GNU_VERSIONS),
+    *((name, [name]) for name in NAMES),
+    ("Apache-2.0", ["apache-2-copy"]),
+    ("Apache-2.0", ["apache-2-title"]),
     ("MIT", ["mit-grant"]),
-    ("GPL-3.0", ["gpl-3-name"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4-name"]),
-    ("CC-BY-4.0", ["cc-by-4-name"]),
-    ("BSD", ["bsd-redistribution"]),
-    ("proprietary", ["reserved"]),
+    ("MIT-0", ["mit-0-grant"]),
+    ("BSD", ["bsd-grant"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
+    ("CC0-1.0", ["cc0-title"]),
+    ("MPL-2.0", ["mpl-2-title"]),
+    ("GPL-2.0", ["gpl-2-title"]),
+    ("GPL-3.0", ["gpl-3-title"]),
+    ("LGPL-2.1", ["lgpl-2-title"]),
+    ("LGPL-3.0", ["lgpl-3-title"]),
+    ("AGPL-3.0", ["agpl-3-title"]),
 ]
-IDENTIFIERS = {wording: name for name, wordings in SENTENCES.items() for wording in wordings}
-BORDER = regex.compile(r"\n+|(?<=[.!?;:,])\s+")
+# A reservation right before a licence belongs to its copyright line.
+RULES = [(name, ["reserved", *rule]) for name, rule in RULES] + RULES + [("proprietary", ["reserved"])]
+NAMED = r"(?:licensed|released|distributed|published|available)\s+under\b|subject\s+to\s+the\s+terms\b"
+BORDER = regex.compile(rf"\n+|(?<=[.!?;:,)])\s+|\s+(?=\()|\s+[-\u2013\u2014]+\s+|(?<!\bnot)\s+(?={NAMED})", regex.I)
 OTHER = regex.compile(r"[^a-z0-9]+")
-LONGEST = max(len(w.split()) for w in IDENTIFIERS)
 
 
 def normal(sentence: str) -> str:
@@ -55,18 +117,48 @@ def normal(sentence: str) -> str:
     return OTHER.sub(" ", sentence.lower()).strip()
 
 
+def sentence_tree() -> dict:
+    """The known sentences word by word; the key "" holds the identifier of a sentence that ends there."""
+
+    def add(tree: dict, sentence: str) -> dict:
+        for word in normal(sentence).split():
+            tree = tree.setdefault(word, {})
+        return tree
+
+    tree, names = {}, {}
+    for name, wordings in NAMES.items():
+        for wording in [*wordings, name]:
+            add(names, wording)[""] = name
+            add(names, f"{wording} (the \"License\")")[""] = name
+    names |= {"the": names, "a": names, "an": names, "terms": {"of": names}}
+    for opening in NAMING:
+        *first, last = opening.split()
+        add(tree, " ".join(first))[last] = names
+    for name, wordings in SENTENCES.items():
+        for wording in wordings:
+            add(tree, wording)[""] = name
+    return tree
+
+
+TREE = sentence_tree()
+
+
 def sentences_in(text: str) -> list[str]:
     """Identifiers of the known sentences of a text, in order; a sentence may run over clause and line borders."""
-    parts = [p for p in map(normal, BORDER.split(text)) if p]
+    parts = [p.split() for p in map(normal, BORDER.split(text)) if p]
     found, at = [], 0
     while at < len(parts):
-        joined, best = "", None
-        for end in range(at, len(parts)):
-            joined = f"{joined} {parts[end]}".strip()
-            if joined.count(" ") >= LONGEST:
+        node, end, best = TREE, at, None
+        while end < len(parts):
+            for word in parts[end]:
+                node = node.get(word)
+                if node is None:
+                    break
+            if node is None:
                 break
-            if joined in IDENTIFIERS:
-                best = IDENTIFIERS[joined], end + 1
+            end += 1
+            if "" in node:
+                best = node[""], end
         if best:
             found.append(best[0])
             at = best[1]
