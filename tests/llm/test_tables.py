@@ -118,6 +118,13 @@ def test_benchmark_items_are_found_after_edits(spark, nothing):
     assert decontaminate.find_leaks(nothing, benchmark).count() == 0
 
 
+def test_passages_that_many_items_share_are_found_without_the_question(spark):
+    passage = " ".join(f"p{n}" for n in range(40))
+    benchmark = spark.createDataFrame([(n, f"{passage} " + " ".join(f"q{n}w{i}" for i in range(10))) for n in range(8)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"before it {passage} and after", None, None), (2, "p1 p2 p3 and other words", None, None)], SCHEMA)
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(1, n) for n in range(8)}
+
+
 def test_lines_that_many_documents_share_are_removed(spark, nothing):
     own = [" ".join(f"d{n}w{i}" for i in range(60)) for n in range(6)]
     shared = " ".join(f"s{i}" for i in range(100))

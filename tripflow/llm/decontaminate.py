@@ -1,6 +1,6 @@
 """Find benchmark items in training text, also after edits.
 
-Rare word runs of the items are seeds. Documents that hold seeds of an item are
+The word runs of the items are seeds. Documents that hold seeds of an item are
 aligned with it by the Smith-Waterman recurrence over words, and the alignment
 score, as a share of the item's own, says how much of the item the document holds.
 """
@@ -23,14 +23,13 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 @dataclass(frozen=True)
 class Search:
-    """``seed_words`` neighbouring words make a seed; it is rare if at most ``seed_items`` items of the benchmark hold it.
+    """``seed_words`` neighbouring words make a seed.
 
     Alignments that reach ``least_share`` of an item's full score count as leaks.
     Items are searched in blocks of ``block_items``, which bounds what every task holds.
     """
 
     seed_words: int = 3
-    seed_items: int = 5
     least_share: float = 0.5
     block_items: int = 20_000
 
@@ -46,13 +45,14 @@ def normal(texts: pa.Array) -> pa.Array:
 class Items:
     ids: np.ndarray
     words: list[np.ndarray]
+    sizes: np.ndarray
     seeds: np.ndarray  # sorted
     item: np.ndarray
     offset: np.ndarray
 
 
 def prepared(ids: list[int], texts: list[str], search: Search) -> Items:
-    """Seeds of some benchmark items; an item without rare seeds keeps all of its own, a shorter one is a seed as a whole."""
+    """All seeds of some benchmark items, also those that many items share, as a document may hold just the shared part."""
     words = words_of(normal(pa.array(texts, pa.string())))
     own = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
     seeds, item, offset = [], [], []
@@ -62,13 +62,25 @@ def prepared(ids: list[int], texts: list[str], search: Search) -> Items:
         item.append(np.full(len(found), n))
         offset.append(np.arange(len(found)))
     seeds, item, offset = (np.concatenate(x) for x in (seeds, item, offset))
-    distinct = np.unique(np.column_stack([seeds, item.astype(np.uint64)]), axis=0)
-    values, holders = np.unique(distinct[:, 0], return_counts=True)
-    rare = holders[np.searchsorted(values, seeds)] <= search.seed_items if len(seeds) else np.zeros(0, bool)
-    without = ~np.isin(item, item[rare])
-    keep = np.flatnonzero(rare | without)
-    keep = keep[np.argsort(seeds[keep], kind="stable")]
-    return Items(np.array(ids), own, seeds[keep], item[keep], offset[keep])
+    order = np.argsort(seeds, kind="stable")
+    return Items(np.array(ids), own, words.counts(), seeds[order], item[order], offset[order])
+
+
+def entries(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges from ``low`` up to ``high``, one range after another."""
+    sizes = high - low
+    return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def possible_items(words: np.ndarray, runs: np.ndarray, items: Items, search: Search) -> np.ndarray:
+    """Items that share a seed with a text and have enough of their words in it to reach the least share."""
+    distinct = np.unique(runs)
+    found = np.unique(items.item[entries(np.searchsorted(items.seeds, distinct), np.searchsorted(items.seeds, distinct, "right"))])
+    if not len(found):
+        return found
+    sizes = items.sizes[found]
+    present = np.isin(np.concatenate([items.words[i] for i in found]), words)
+    return found[np.add.reduceat(present, np.cumsum(sizes) - sizes, dtype=np.int64) >= search.least_share * sizes]
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -91,16 +103,16 @@ def leaks_in(words: np.ndarray, items: Items, search: Search) -> Iterator[tuple[
     runs = windows(words, search.seed_words)
     if not len(runs) or not len(items.seeds):
         return
-    low, high = np.searchsorted(items.seeds, runs), np.searchsorted(items.seeds, runs, "right")
-    hit = np.flatnonzero(high > low)
-    if not len(hit):
+    possible = possible_items(words, runs, items, search)
+    if not len(possible):
         return
-    sizes = (high - low)[hit]
-    entry = np.repeat(low[hit] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    item, start = items.item[entry], np.repeat(hit, sizes) - items.offset[entry]
+    own_seeds = np.flatnonzero(np.isin(items.item, possible))
+    low, high = (np.searchsorted(items.seeds[own_seeds], runs, side) for side in ("left", "right"))
+    entry = own_seeds[entries(low, high)]
+    item, start = items.item[entry], np.repeat(np.arange(len(runs)), high - low) - items.offset[entry]
     order = np.lexsort((start, item))
     item, start = item[order], start[order]
-    length = np.array([len(w) for w in items.words])[item]
+    length = items.sizes[item]
     new = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (start[1:] - start[:-1] > length[1:] // 2 + 2)]))
     best: dict[int, tuple[float, int]] = {}
     for a, b in zip(new, np.append(new[1:], len(item)), strict=True):
