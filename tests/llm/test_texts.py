@@ -53,6 +53,12 @@ def test_articles_without_what_surrounds_them():
     assert [pages.main_text(x) for x in (None, "", "<p>", "plain, text.", "<div")] == ["", "", "", "plain, text.", "<div"]
 
 
+def test_articles_in_several_containers_are_whole():
+    parts = [" ".join(f"Part {n} has words, and a point." for _ in range(size)) for n, size in enumerate((5, 15))]
+    page = f"<body><nav>Home</nav><main><div>{parts[0]}</div><div>{parts[1]}</div></main><footer>Us</footer></body>"
+    assert pages.main_text(page) == " ".join(parts)
+
+
 def test_licences_by_the_order_of_their_sentences():
     assert licences.licences_in("Text.\nLicensed under the Apache License, Version 2.0. More.") == ["Apache-2.0"]
     assert licences.licences_in("All rights reserved.") == ["proprietary"]

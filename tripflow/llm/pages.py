@@ -3,7 +3,7 @@
 A page is read into text nodes, each under a path of tags from the root. Paths
 that carry much text and punctuation per node hold content; navigation and
 notices do not. The scores are smoothed over paths that follow one another, and
-the container that holds the best paths is taken as the article.
+the innermost container around all content is taken as the article.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ MARKED = regex.compile(
     r"(?<![a-z])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe|widget)(?![a-z])"
 )
 NAMED = regex.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", regex.I)
+# Elements that hold a part of a text rather than a whole one.
+PARTS = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "th", "tr", "table", "tbody", "ul", "ol", *INLINE}
 PUNCTUATION = regex.compile(r"[.,;:!?…。，、]")
 SPACE = regex.compile(r"\s+")
 
@@ -116,15 +118,10 @@ def main_text(html: str | None, threshold: float = 0.5) -> str:
     chosen = content_paths(nodes, threshold)
     if not chosen:
         return ""
-    # The article is the innermost element with most of the chosen text; headings and short blocks inside it belong to it.
-    held: dict[int, int] = defaultdict(int)
-    for node in nodes:
-        if node.path in chosen:
-            for element, tag in zip(node.elements, node.path, strict=True):
-                if tag not in INLINE and tag not in {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "td", "th", "tr", "table", "tbody", "ul", "ol"}:
-                    held[element] += len(node.text)
-    most = max(held.values(), default=0)
-    article = max((e for e, size in held.items() if size >= 0.7 * most), default=None)
+    # The article is the innermost container of all chosen text; headings and short blocks inside it belong to it.
+    held = [node for node in nodes if node.path in chosen and node.text.strip()]
+    around = set(held[0].elements).intersection(*(node.elements for node in held))
+    article = max((e for e, tag in zip(held[0].elements, held[0].path, strict=True) if e in around and tag not in PARTS), default=None)
     blocks: dict[int, list[str]] = defaultdict(list)
     for node in nodes:
         if article is None or article in node.elements:
