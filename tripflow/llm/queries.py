@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.llm import bpe, decontaminate, jaccard, langid, licences, lines, pages, phrases, suffixes, toxicity
+from tripflow.llm import bpe, decontaminate, jaccard, langid, licences, lines, mixture, pages, phrases, spelling, suffixes, toxicity, whitening
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -81,3 +81,18 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document how many words repeat phrases that occur earlier, and a digest of the rest."""
     return phrases.phrase_digest(table(spark, data_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual form and root of every frequent word of the documents."""
+    return spelling.spelling_variants(table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources to target weights takes of every document."""
+    return mixture.document_mix(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading whitened components of every embedding."""
+    return whitening.whitened(table(spark, data_dir, "embeddings"))
