@@ -3,9 +3,11 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tripflow.llm import decontaminate, jaccard, lines, phrases, suffixes
+from tripflow.llm import decontaminate, jaccard, lines, passages, phrases, suffixes
 
 SCHEMA = "doc_id long, text string, source string, score double"
 WORDS = ["ab", "cé", "def", "x", "hello", "y\n", "zz", "q"] + [f"w{n}" for n in range(60)]
@@ -145,3 +147,45 @@ def test_lines_are_common_by_their_share_of_a_host(spark, size):
     docs = spark.createDataFrame([(n, t, "host", None) for n, t in enumerate(texts)], SCHEMA)
     dropped = {r["doc_id"] for r in lines.judged(docs).where("not kept").collect()}
     assert dropped == set(range(10, size, 10))
+
+
+@pytest.mark.parametrize("by_words", [False, True])
+def test_long_texts_are_cut_without_losing_windows(monkeypatch, by_words):
+    texts = ["  ab cde\n" * 300, "é f " * 90, "", "x" * 2000 + " y z" * 40]
+    unit = passages.Unit(words=by_words, window=7, anchor=3)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(range(4))], ["text", "doc"])
+
+    def found():
+        out = []
+        for tokens, rows, before in passages.token_runs(batch, unit):
+            pieces = passages.pieces_of(tokens, unit)
+            for anchor, owner, begin, end in zip(pieces.anchor, pieces.owner, pieces.begin, pieces.end, strict=True):
+                for at in range(begin, end - unit.window + 1):
+                    window = tokens.data[tokens.starts[at] : tokens.ends[at + unit.window - 1]].tobytes()
+                    out.append((rows.column(1)[int(owner)].as_py(), int(at - tokens.first[owner] + before), window, int(anchor)))
+        return sorted(out)
+
+    whole = found()
+    monkeypatch.setattr(passages, "PART_BYTES", 100)
+    assert found() == whole and len(whole) > 500
+
+
+def test_many_suffixes_are_sorted_in_groups(monkeypatch):
+    rng = random.Random(6)
+    shared = bytes(rng.choices(b"abcd", k=70))
+    content = [shared[rng.randint(0, 9) :] + bytes(rng.choices(b"ab", k=9)) for _ in range(60)]
+    gathered = passages.Gathered(np.zeros(60, np.int32), np.arange(60) % 25, np.zeros(60, np.int16), np.arange(60), content)
+
+    def covered():
+        return {(p, i) for p, b, e in zip(*suffixes.repeated_bytes(gathered, 50), strict=True) for i in range(b, e)}
+
+    whole = covered()
+    monkeypatch.setattr(suffixes, "SUFFIXES", 40)
+    assert covered() == whole and whole
+
+
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    rng = random.Random(3)
+    rows = [(None, "".join(rng.choices("abcdefgh", k=120)), "a", 0.0) for _ in range(2000)]
+    kept = suffixes.without_repeats(spark.createDataFrame([*rows, (5, rows[0][1], "a", 0.0)], SCHEMA), carried="source")
+    assert {(r["doc_id"], bytes(r["kept"]).decode(), r["source"]) for r in kept.collect()} == {(None, r[1], "a") for r in rows[1:]} | {(5, rows[0][1], "a"), (None, "", "a")}

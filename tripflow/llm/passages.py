@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import slices
-from tripflow.llm.words import BYTE_VALUES, text_bytes, window_owner, windows, words_of
+from tripflow.llm.words import BYTE_VALUES, SPACES, text_bytes, window_owner, windows, words_of
 
 BUCKET_BITS = 10
 FILTER_BITS = 28
-LAST_ID = 2**63 - 1
+BUCKET_PIECES = 20_000
+PART_BYTES = 1_000_000  # text examined at once; the arrays for it take some 70 times as much memory
+CHUNK_PIECES = 4_000
+AFTER_ALL_IDS = 2**62
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,41 @@ def tokens_of(texts: pa.Array, unit: Unit) -> Tokens:
     return Tokens(data, at, at + 1, first, BYTE_VALUES[data])
 
 
+def _parts(text: np.ndarray, unit: Unit) -> Iterator[tuple[int, bytes]]:
+    """Cut one text into parts of about ``PART_BYTES``, each with the number of tokens before it.
+
+    Neighbours overlap, so that every window lies in one part and no more.
+    """
+    cuts = np.arange(0, len(text), PART_BYTES)
+    if unit.words:
+        inside = ~SPACES[text]
+        inside[1:] &= SPACES[text[:-1]]
+        starts = np.flatnonzero(inside)
+        cuts = np.unique(np.searchsorted(starts, cuts))
+        cuts = cuts[cuts < len(starts)]
+    for first, following in zip(cuts.tolist(), [*cuts[1:].tolist(), len(text)], strict=True):
+        end = following + unit.window - 1
+        if unit.words:
+            begin, end = starts[first], starts[end] if end < len(starts) else len(text)
+        else:
+            begin = first
+        yield first, text[begin:end].tobytes()
+
+
+def token_runs(batch: pa.RecordBatch, unit: Unit) -> Iterator[tuple[Tokens, pa.RecordBatch, int]]:
+    """Tokens of few rows at a time, with these rows; of a long text in parts, with the number of tokens before.
+
+    Column 0 holds the texts.
+    """
+    for rows in slices(batch, 0, PART_BYTES):
+        data, _ = text_bytes(rows.column(0)) if rows.num_rows == 1 else ((), None)
+        if len(data) > 2 * PART_BYTES:
+            for before, part in _parts(data, unit):
+                yield tokens_of(pa.array([part], pa.binary()), unit), rows, before
+        else:
+            yield tokens_of(rows.column(0), unit), rows, 0
+
+
 @dataclass(frozen=True)
 class Pieces:
     """Runs of windows with one anchor: its hash, the text's number, and the tokens from ``begin`` up to ``end``."""
@@ -82,21 +121,22 @@ def pieces_of(tokens: Tokens, unit: Unit) -> Pieces:
     return Pieces(runs[at[new]], owner[new], starts[new], starts[last] + unit.window)
 
 
-def bucket(anchor: np.ndarray) -> np.ndarray:
-    return (anchor >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def bucket(anchor: np.ndarray, bits: int = BUCKET_BITS) -> np.ndarray:
+    return (anchor >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def recurring_filter(docs: DataFrame, unit: Unit) -> np.ndarray:
+def recurring_filter(docs: DataFrame, unit: Unit) -> tuple[np.ndarray, int]:
     """A bitmap of fixed size with a bit set for every anchor that occurs twice or more in the texts.
 
-    Other anchors can share a bit; they only cost time later. Each task sends an
-    anchor at most twice, however often it has seen it.
+    Other anchors can share a bit; they only cost time later. An anchor is sent at
+    most twice for every run of rows, however often it occurs there. Also returns
+    how many occurrences of recurring anchors were sent.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, 0):
-                anchors, counts = np.unique(pieces_of(tokens_of(batch.column(0), unit), unit).anchor, return_counts=True)
+        for batch in batches:
+            for tokens, _, _ in token_runs(batch, unit):
+                anchors, counts = np.unique(pieces_of(tokens, unit).anchor, return_counts=True)
                 anchors = np.repeat(anchors, np.minimum(counts, 2))
                 border = np.searchsorted(bucket(anchors), np.arange((1 << BUCKET_BITS) + 1))
                 rest = (anchors >> np.uint64(32 - BUCKET_BITS)).astype(np.uint32)
@@ -106,19 +146,22 @@ def recurring_filter(docs: DataFrame, unit: Unit) -> np.ndarray:
     def mark(table: pa.Table) -> pa.Table:
         seen = np.sort(np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("anchors")]))
         bits = np.zeros(1 << (FILTER_BITS - BUCKET_BITS), bool)
-        bits[seen[1:][seen[1:] == seen[:-1]] >> np.uint32(32 - FILTER_BITS + BUCKET_BITS)] = True
-        return pa.table({"bucket": table.column("bucket")[:1], "bits": pa.array([np.packbits(bits).tobytes()])})
+        again = seen[1:][seen[1:] == seen[:-1]]
+        bits[again >> np.uint32(32 - FILTER_BITS + BUCKET_BITS)] = True
+        return pa.table({"bucket": table.column("bucket")[:1], "n": pa.array([len(again)]), "bits": pa.array([np.packbits(bits).tobytes()])})
 
     listed = docs.select("text").mapInArrow(run, "bucket int, anchors binary")
     out = np.zeros((1 << BUCKET_BITS, (1 << (FILTER_BITS - BUCKET_BITS)) // 8), np.uint8)
-    for row in listed.groupBy("bucket").applyInArrow(mark, "bucket int, bits binary").collect():  # a bitmap of fixed size
+    total = 0
+    for row in listed.groupBy("bucket").applyInArrow(mark, "bucket int, n long, bits binary").toLocalIterator():  # a bitmap of fixed size
         out[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
+        total += row["n"]
+    return out.ravel(), total
 
 
 @dataclass(frozen=True)
 class Gathered:
-    """The pieces of one bucket: anchor, document id, tag of its text, first token in the document, and content."""
+    """All pieces of some anchors: anchor, document id, tag of its text, first token in the document, and content."""
 
     anchor: np.ndarray
     doc: np.ndarray
@@ -130,15 +173,17 @@ class Gathered:
 def covered_spans(docs: DataFrame, unit: Unit, examine: Callable[[Gathered], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """Spans (doc, tag, spans) that ``examine`` finds covered, from ``docs`` (doc, tag, text).
 
-    ``examine`` gets a bucket and returns numbers of pieces with the first and
-    last-plus-one token, counted from the piece's start.
+    ``examine`` gets all pieces of some anchors and returns numbers of pieces with
+    the first and last-plus-one token, counted from the piece's start. The number
+    of buckets grows with the pieces that recur.
     """
-    bitmap = docs.sparkSession.sparkContext.broadcast(recurring_filter(docs, unit))
+    recurring, total = recurring_filter(docs, unit)
+    bitmap = docs.sparkSession.sparkContext.broadcast(recurring)
+    bits = max(BUCKET_BITS, (total // BUCKET_PIECES).bit_length())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, 0):
-                tokens = tokens_of(batch.column(0), unit)
+        for batch in batches:
+            for tokens, rows, before in token_runs(batch, unit):
                 pieces = pieces_of(tokens, unit)
                 bit = (pieces.anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 chosen = np.flatnonzero((bitmap.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1)
@@ -150,16 +195,16 @@ def covered_spans(docs: DataFrame, unit: Unit, examine: Callable[[Gathered], tup
                 sizes = tokens.ends[pieces.end[chosen] - 1] - low
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 text = tokens.data[np.repeat(low - ends[:-1], sizes) + np.arange(ends[-1])]
-                border = np.searchsorted(bucket(pieces.anchor[chosen]), np.arange((1 << BUCKET_BITS) + 1))
+                border = np.searchsorted(bucket(pieces.anchor[chosen], bits), np.arange((1 << bits) + 1))
                 used = np.flatnonzero(np.diff(border))
                 edges = pa.array(np.append(border[used], len(chosen)).astype(np.int32))
                 lists = [
                     pa.ListArray.from_arrays(edges, pa.array(x))
                     for x in (
                         (pieces.anchor[chosen] >> np.uint64(22)).astype(np.uint32).view(np.int32),
-                        batch.column(1).to_numpy(zero_copy_only=False)[owner],
-                        batch.column(2).to_numpy(zero_copy_only=False)[owner],
-                        (begin - tokens.first[owner]).astype(np.int32),
+                        rows.column(1).to_numpy(zero_copy_only=False)[owner],
+                        rows.column(2).to_numpy(zero_copy_only=False)[owner],
+                        (begin - tokens.first[owner] + before).astype(np.int32),
                         sizes.astype(np.int32),
                     )
                 ]
@@ -168,10 +213,21 @@ def covered_spans(docs: DataFrame, unit: Unit, examine: Callable[[Gathered], tup
 
     def look(table: pa.Table) -> pa.Table:
         flat = {n: table.column(n).combine_chunks().flatten().to_numpy() for n in ("anchor", "doc", "tag", "at", "size")}
-        joined = b"".join(x.as_py() for x in table.column("text"))
-        ends = np.concatenate([[0], np.cumsum(flat["size"], dtype=np.int64)]).tolist()
-        content = [joined[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        piece, begin, end = examine(Gathered(flat["anchor"], flat["doc"], flat["tag"], flat["at"], content))
+        text = table.column("text").to_pylist()
+        joined = memoryview(b"".join(text))
+        del text
+        ends = np.concatenate([[0], np.cumsum(flat["size"], dtype=np.int64)])
+        order = np.argsort(flat["anchor"], kind="stable")
+        anchors = flat["anchor"][order]
+        borders = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [len(order)]])
+        chunks = borders[np.unique(np.append(np.searchsorted(borders, np.arange(0, len(order), CHUNK_PIECES)), len(borders) - 1))]
+        spans = []
+        for first, last in pairwise(chunks.tolist()):
+            own = order[first:last]
+            content = [bytes(joined[a:b]) for a, b in zip(ends[own].tolist(), ends[own + 1].tolist(), strict=True)]
+            piece, begin, end = examine(Gathered(*(flat[n][own] for n in ("anchor", "doc", "tag", "at")), content))
+            spans.append((own[piece], begin, end))
+        piece, begin, end = (np.concatenate(x) for x in zip(*spans, strict=True))
         at = flat["at"][piece]
         return pa.table({"doc": flat["doc"][piece], "tag": flat["tag"][piece], "begin": (at + begin).astype(np.int32), "end": (at + end).astype(np.int32)})
 
@@ -180,14 +236,17 @@ def covered_spans(docs: DataFrame, unit: Unit, examine: Callable[[Gathered], tup
     return found.groupBy("doc", "tag").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
 
 
-def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``doc`` (the id, or the highest number if it is null), ``tag`` and ``text`` of every row.
+def identified(docs: DataFrame, id_col: str, text_col: str, *carried: str) -> DataFrame:
+    """``id``, ``doc``, ``tag`` and ``text`` of every row, and the ``carried`` columns.
 
-    The tag tells apart rows that share an id but not a text.
+    ``doc`` is the id; rows without one are documents of their own after all
+    others, in an order that depends on their texts. The tag tells apart rows that
+    share an id but not a text.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    unnamed = F.xxhash64(text).bitwiseAND(F.lit(AFTER_ALL_IDS - 1)) + F.lit(AFTER_ALL_IDS)
     tag = F.xxhash64(text).bitwiseAND(F.lit(0x7FFF)).cast("short")
-    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("doc"), tag.alias("tag"), text.alias("text"))
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), unnamed).alias("doc"), tag.alias("tag"), text.alias("text"), *carried)
 
 
 def merged(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -78,7 +78,7 @@ def without_repeated_phrases(docs: DataFrame, id_col: str = "doc_id", text_col:
     document. Returns ``id_col``, ``begins`` and ``ends`` (the removed word
     ranges, in order), ``n_words`` and ``kept`` (the other words, joined by one
     space), one row per input row. Words are what ASCII white space separates.
-    Ids are whole numbers; a null id comes after all others. Null texts have no
+    Ids are whole numbers; rows without one come after all others. Null texts have no
     words. Rows that share an id are read as one document each, at the same place.
     """
     unit = Unit(words=True, window=size, anchor=min(ANCHOR_WORDS, size))

@@ -19,6 +19,7 @@ from tripflow.llm.arrow import map_batches
 from tripflow.llm.passages import Gathered, Unit, covered_spans, first_places, identified, merged
 
 ANCHOR_BYTES = 20
+SUFFIXES = 30_000  # sorted at once
 
 
 def suffix_array(texts: list[bytes], starts: list[tuple[int, int]], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,6 +38,22 @@ def suffix_array(texts: list[bytes], starts: list[tuple[int, int]], width: int)
     return order, shared
 
 
+def suffix_groups(texts: list[bytes], least: int) -> list[list[tuple[int, int]]]:
+    """All suffixes (text, offset) of ``least`` bytes or more, in groups of limited size.
+
+    Suffixes that share their first ``least`` bytes are in one group, so no repeat
+    is split.
+    """
+    every = [(n, offset) for n, text in enumerate(texts) for offset in range(len(text) - least + 1)]
+    count = len(every) // SUFFIXES + 1
+    if count == 1:
+        return [every]
+    groups: list[list[tuple[int, int]]] = [[] for _ in range(count)]
+    for n, offset in every:
+        groups[hash(texts[n][offset : offset + least]) % count].append((n, offset))
+    return [g for g in groups if g]
+
+
 def maximal_repeats(shared: np.ndarray, before: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(length, first, last) of each maximal repeat of at least ``least`` bytes, as a range of the suffix array.
 
@@ -74,15 +91,16 @@ def repeated_bytes(gathered: Gathered, least: int) -> tuple[np.ndarray, np.ndarr
     out = [(whole, np.zeros(len(whole), np.int64), sizes[whole])]
     if len(several):
         own = [texts[i] for i in several]
-        starts = [(n, offset) for n, text in enumerate(own) for offset in range(len(text) - least + 1)]
-        order, shared = suffix_array(own, starts, max(map(len, own)))
-        at = np.array(starts)[order]
-        before = np.array([own[n][offset - 1] if offset else -1 - n for n, offset in at.tolist()])
-        docs = lowest[several][at[:, 0]]
-        for length, first, last in maximal_repeats(shared, before, least):
-            members = docs[first : last + 1]
-            later = first + np.flatnonzero(members > members.min())
-            out.append((firsts[several[at[later, 0]]], at[later, 1], at[later, 1] + length))
+        width = max(map(len, own))
+        for starts in suffix_groups(own, least):
+            order, shared = suffix_array(own, starts, width)
+            at = np.array(starts)[order]
+            before = np.array([own[n][offset - 1] if offset else -1 - n for n, offset in at.tolist()])
+            docs = lowest[several][at[:, 0]]
+            for length, first, last in maximal_repeats(shared, before, least):
+                members = docs[first : last + 1]
+                later = first + np.flatnonzero(members > members.min())
+                out.append((firsts[several[at[later, 0]]], at[later, 1], at[later, 1] + length))
         # Other pieces of the same document with the same content repeat what its first one repeats.
         piece, begin, end = (np.concatenate(x) for x in zip(*out[1:], strict=True)) if len(out) > 1 else (np.zeros(0, np.int64),) * 3
         twins = np.flatnonzero((gathered.doc == lowest[same]) & (firsts[same] != np.arange(len(same))))
@@ -93,20 +111,22 @@ def repeated_bytes(gathered: Gathered, least: int) -> tuple[np.ndarray, np.ndarr
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 50, carried: str | None = None) -> DataFrame:
     """Remove every byte that lies in a string of ``least`` bytes which a document with a smaller id also has.
 
     Returns ``id_col``, ``begins`` and ``ends`` (the removed byte ranges, in
     order), ``n_bytes`` and ``kept`` (binary, as a cut can split a character),
-    one row per input row. Ids are whole numbers; a null id comes after all
-    others. Rows with the same id do not count as repeats of each other. Null
-    texts are empty.
+    one row per input row, and the column ``carried`` if one is named. Ids are
+    whole numbers under 2**62. Rows with the same id do not count as repeats of
+    each other; rows without an id are documents of their own after all others,
+    except that equal ones count as one. Null texts are empty.
     """
     unit = Unit(words=False, window=least, anchor=min(ANCHOR_BYTES, least))
-    rows = identified(docs, id_col, text_col)
-    found = covered_spans(rows, unit, lambda gathered: repeated_bytes(gathered, least))
-    joined = rows.join(found, ["doc", "tag"], "left").select("id", "text", "begins", "ends")
+    others = [carried] if carried else []
+    found = covered_spans(identified(docs, id_col, text_col), unit, lambda gathered: repeated_bytes(gathered, least))
+    joined = identified(docs, id_col, text_col, *others).join(found, ["doc", "tag"], "left").select("id", "text", "begins", "ends", *others)
     kind = docs.schema[id_col].dataType.simpleString()
+    own = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in others)
 
     def make():
         def work(batch: pa.RecordBatch) -> dict[str, object]:
@@ -118,11 +138,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 cuts.append(spans)
                 sizes.append(len(data))
                 kept.append(b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True)))
-            return {"id": batch.column(0), "begins": [c[0] for c in cuts], "ends": [c[1] for c in cuts], "n_bytes": sizes, "kept": kept}
+            return {"id": batch.column(0), "begins": [c[0] for c in cuts], "ends": [c[1] for c in cuts], "n_bytes": sizes, "kept": kept} | {c: batch.column(4) for c in others}
 
         return work
 
-    return map_batches(joined, make, f"`{id_col}` {kind}, begins array<long>, ends array<long>, n_bytes long, kept binary")
+    return map_batches(joined, make, f"`{id_col}` {kind}, begins array<long>, ends array<long>, n_bytes long, kept binary{own}")
 
 
 def removal_digest(docs: DataFrame) -> DataFrame:
