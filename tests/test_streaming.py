@@ -7,10 +7,13 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tripflow.operators.aggregates import hourly_kpis
 from tripflow.operators.cleaning import normalize_fleet, trip_duration, valid_trips
+from tripflow.operators.features import calendar_features, fleet_indicator
 from tripflow.sources.schemas import YELLOW_SCHEMA
 from tripflow.streaming import jobs
 
@@ -171,3 +174,20 @@ def test_route_reaching_five_trips_in_a_later_file_appears(spark, folders):
     assert (50, 60) not in run()
     land(landing, "b.parquet", trips(2, T0 + dt.timedelta(days=1)))
     assert run()[(50, 60)] == 5
+
+
+def test_fare_check_of_a_stream_equals_the_table_and_resumes(spark, folders):
+    root, landing = folders
+    model = Pipeline(stages=[SQLTransformer(statement="SELECT *, trip_distance * 3 AS pred__fare_amount FROM __THIS__")]).fit(spark.range(1))
+    out, ck = os.path.join(root, "fares"), os.path.join(root, "fares-ck")
+    for name, start in (("a.parquet", T0), ("b.parquet", T0 + dt.timedelta(days=1))):
+        land(landing, name, yellow_rows(40, start))
+        for _ in range(2):  # the second run finds nothing new
+            features = jobs.stream_features(jobs.stream_source(spark, landing))
+            jobs.start_fare_check(features, model, 4.0, out, ck, available_now=True).awaitTermination()
+    rows = trip_duration(normalize_fleet(spark.read.parquet(landing), "yellow"))
+    expected = jobs.fare_check(fleet_indicator(calendar_features(valid_trips(rows))), model, 4.0)
+    got = spark.read.parquet(out)
+    assert got.count() == expected.count() > 0 and got.exceptAll(expected).count() == 0
+    assert {r["suspicious"] for r in got.collect()} == {True, False}
+    assert got.filter("suspicious <> (abs(fare_amount - greatest(trip_distance * 3, 3.0)) > 4)").count() == 0

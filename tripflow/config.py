@@ -57,7 +57,12 @@ class RouteParams:
 
 @dataclass(frozen=True)
 class ModelParams:
-    """Gradient-boosted tree settings and the train/test split."""
+    """Gradient-boosted tree settings and the train/test split.
+
+    ``min_leaf_rows`` keeps a leaf from resting on a few odd trips, such as one
+    with a clock error whose month no other training row has; a model would
+    carry that over to every trip of that month.
+    """
 
     max_iter: int = 50
     max_depth: int = 5
@@ -66,6 +71,7 @@ class ModelParams:
     train_ratio: float = 0.8
     seed: int = 42
     checkpoint_interval: int = 10
+    min_leaf_rows: int = 50
 
 
 @dataclass(frozen=True)

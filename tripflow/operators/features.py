@@ -52,7 +52,7 @@ def trip_features(silver: DataFrame) -> DataFrame:
     return per_km_ratios(fleet_indicator(calendar_features(silver))).select(*TRIP_FEATURE_COLUMNS)
 
 
-def training_table(features: DataFrame) -> DataFrame:
-    """The eight features and two labels; a row with any of them null or NaN is dropped."""
+def training_table(features: DataFrame, *carried: str) -> DataFrame:
+    """The eight features and two labels; a row with any of them null or NaN is dropped. ``carried`` columns stay."""
     cols = list(FEATURES) + list(LABELS)
-    return features.select(*cols).dropna(how="any", subset=cols)
+    return features.select(*carried, *cols).dropna(how="any", subset=cols)

@@ -29,13 +29,17 @@ def prediction_column(label: str) -> str:
 
 
 def with_split(df: DataFrame, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
-    """Add ``side``: each row goes to ``train`` with probability ``train_ratio``, by a seeded hash of its values.
+    """Add ``side``: each row, repeated rows each time, goes to ``train`` with probability ``train_ratio``.
 
-    So a row keeps its side however the table is partitioned, and equal rows
-    are never on both sides.
+    Equal rows are counted and numbered; a seeded hash of the values and that
+    number is the draw. So the sides do not depend on how the table is
+    partitioned, and equal rows fall on both sides like any others.
     """
-    draw = F.pmod(F.xxhash64(F.lit(params.seed), *df.columns), F.lit(1_000_000)) / 1_000_000
-    return df.withColumn("side", F.when(draw < F.lit(params.train_ratio), F.lit(TRAIN)).otherwise(F.lit(TEST)))
+    numbered = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = numbered.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    draw = F.pmod(F.xxhash64(F.lit(params.seed), "_copy", *df.columns), F.lit(1_000_000)) / 1_000_000
+    side = F.when(draw < F.lit(params.train_ratio), F.lit(TRAIN)).otherwise(F.lit(TEST))
+    return numbered.select(*df.columns, side.alias("side"))
 
 
 def split_train_test(df: DataFrame, params: ModelParams = DEFAULT_MODEL) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -83,6 +87,7 @@ def regressor_pipeline(label: str, params: ModelParams = DEFAULT_MODEL, features
         lossType="squared",
         seed=params.seed,
         checkpointInterval=params.checkpoint_interval,
+        minInstancesPerNode=params.min_leaf_rows,
     )
     return Pipeline(stages=[*stages, gbt])
 

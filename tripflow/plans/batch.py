@@ -17,11 +17,13 @@ from tripflow.operators.enrich import silver_trips
 from tripflow.operators.features import trip_features, training_table
 from tripflow.operators.quality import cleaning_metrics, stored_cleaning_metrics
 from tripflow.sources.tables import (
+    path_exists,
     read_datasets,
     read_layer,
     read_silver,
     read_trips,
     read_zones,
+    silver_partition_path,
     write_gold,
     write_silver,
     write_silver_partition,
@@ -110,10 +112,9 @@ def replace_partition(
 ) -> None:
     """Make the clean rows of one dataset's normalised ``raw`` trips its Silver partition, and record its counts."""
     clean = clean_silver(spark, lake, raw, rules)
-    chosen = (F.col("fleet") == fleet) & (F.col("month") == month)
     with lake.lock:
         lake.record("silver", complete=False)
-        if not (read_silver(spark, lake.silver_path).filter(chosen).isEmpty() and clean.isEmpty()):
+        if path_exists(spark, silver_partition_path(lake.silver_path, fleet, month)) or not clean.isEmpty():
             write_silver_partition(clean, lake.silver_path, fleet, month)
         _write_metrics(cleaning_metrics(raw, datasets, rules), lake.metrics_path, fleet, month)
         lake.record("silver", complete=True)

@@ -10,19 +10,21 @@ fare and duration models are built the same way on first use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.columns import percent
 from tripflow.operators import aggregates as agg
-from tripflow.operators import geo, models, quality, quantiles, whatif
+from tripflow.operators import forecast, geo, models, quality, quantiles, tracking, whatif
 from tripflow.operators.cleaning import normalize_fleet, trip_duration
 from tripflow.operators.cleaning import rejected_trips as _rejected
 from tripflow.operators.cleaning import valid_trips as _valid
 from tripflow.operators.features import trip_features as _features
 from tripflow.operators.features import training_table
 from tripflow.operators.sizing import at_least_parallelism
-from tripflow.plans import backfill, batch, refresh, training
+from tripflow.plans import backfill, batch, closing, increments, refresh, training
 from tripflow.sources.tables import (
     late_files,
     read_datasets,
@@ -78,10 +80,36 @@ def silver_schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_drift(stored, spark)
 
 
-def backfill_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver with the late monthly files added, in a copy of its own so that other queries keep their results."""
-    copy = backfill.separate_copy(spark, lakehouse(spark, data_dir), "backfill")
-    return backfill.add_monthly_files(spark, copy, late_files(spark, data_dir))
+def backfill_monthly_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Silver with the late monthly files added.
+
+    The files go to the layers stored at ``location``; without one, to a copy of
+    Silver, so that other queries keep their results.
+    """
+    lake = lakehouse(spark, data_dir)
+    place = backfill.place_of_its_own(spark, lake, "", location) if location else backfill.separate_copy(spark, lake, "backfill")
+    return backfill.add_monthly_files(spark, place, late_files(spark, data_dir))
+
+
+def refresh_gold_incrementally(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Route statistics after the late monthly files have arrived one by one; each costs a scan of its own trips only.
+
+    The layers lie at ``location``; without one, in a copy of Silver and the Gold
+    tables made from it.
+    """
+    lake = lakehouse(spark, data_dir)
+    place = backfill.place_of_its_own(spark, lake, "", location) if location else backfill.separate_copy(spark, lake, "increments")
+    increments.start(spark, place)
+    for fleet, month, path in late_files(spark, data_dir):
+        increments.add_file(spark, place, fleet, month, path)
+    return batch.gold(spark, place, batch.GOLD_ROUTES, build=False)
+
+
+def close_streamed_month(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The landed trip files of April 2024 as that month's Silver partition, at ``location`` or in a place of its own."""
+    lake = lakehouse(spark, data_dir)
+    place = backfill.place_of_its_own(spark, lake, "closed", location)
+    return closing.close_month(spark, place, read_trips(spark, lake.input("trip_arrivals")), "yellow", "2024-04")
 
 
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +294,21 @@ def arrival_kpi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.kpi_drift(_silver(spark, data_dir), arriving, "yellow")
 
 
+def fleet_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips under way per fleet and minute."""
+    return tracking.trips_under_way(_silver(spark, data_dir))
+
+
+def trips_reported_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of clean trips that look like one trip reported more than once, with small differences."""
+    return tracking.reported_twice(_silver(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Expected and actual pickups per zone and hour of the month that begins with ``first_day``."""
+    return forecast.zone_demand_forecast(_silver(spark, data_dir), first_day)
+
+
 def zone_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone names the dimension gives to several ids."""
     return quality.zone_name_collisions(_zones(spark, data_dir))
@@ -349,6 +392,12 @@ def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.feature_importance(spark, {"fare_amount": fare_model, "duration_min": duration_model})
 
 
+def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of both models on each month, fitted on the months before; the streamed month is the last."""
+    closed = close_streamed_month(spark, data_dir)
+    return training.backtest(_silver(spark, data_dir).unionByName(closed)).select("month", "label", "n_train", "n_test", "rmse", "mae", "r2")
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch cleaning, Gold build and model training in order; one status row per stage."""
     return refresh.full_refresh(spark, lakehouse(spark, data_dir))
@@ -400,6 +449,14 @@ def request_route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_distance_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request's trip distance from the trips that had ended when it was made."""
+    valid = whatif.valid_requests(_checked_requests(spark, data_dir))
+    return tracking.distance_as_known(valid, _silver(spark, data_dir)).select(
+        "request_id", "PULocationID", "DOLocationID", "known_trips", "trip_distance", "dist_est"
+    )
+
+
 def request_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per origin borough, valid requests with a known route distance and with the fallback."""
     return (

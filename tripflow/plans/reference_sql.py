@@ -10,6 +10,8 @@ Spark plans, not part of them. DuckDB numbers weekdays from 0 = Sunday, so
 
 from __future__ import annotations
 
+from tripflow.sources.schemas import YELLOW_SCHEMA
+
 # Both fleets' listed datasets in one schema, with duration from whole seconds.
 _RAW = """
 raw AS (
@@ -474,6 +476,57 @@ SELECT 'yellow' AS fleet, coalesce(b.hour, a.hour) AS hour, coalesce(b.n, 0) AS
 FROM b FULL JOIN a ON a.hour = b.hour
 """
 
+FLEET_TRIPS_UNDER_WAY = f"""
+WITH {_SILVER},
+minutes AS (
+    SELECT fleet, dropoff_datetime,
+           unnest(generate_series(date_trunc('minute', pickup_datetime + INTERVAL 59999999 MICROSECOND),
+                                  dropoff_datetime, INTERVAL 1 MINUTE)) AS minute_start
+    FROM silver
+)
+SELECT fleet, minute_start, count(*) AS n_trips FROM minutes WHERE minute_start < dropoff_datetime
+GROUP BY fleet, minute_start
+"""
+
+REQUEST_DISTANCE_AS_KNOWN = f"""
+WITH {_SILVER}, {_RESOLVED}
+SELECT v.request_id, v.PULocationID, v.DOLocationID, count(s.fleet) AS known_trips,
+       CASE WHEN count(s.fleet) >= 5 THEN avg(s.trip_distance) ELSE 5.0 END AS trip_distance,
+       count(s.fleet) < 5 AS dist_est
+FROM valid_requests v
+LEFT JOIN silver s ON s.PULocationID = v.PULocationID AND s.DOLocationID = v.DOLocationID
+                  AND s.dropoff_datetime <= v.requested_at
+GROUP BY v.request_id, v.PULocationID, v.DOLocationID
+"""
+
+# Files are compared by the sorted list of their rows.
+CLOSE_STREAMED_MONTH = f"""
+WITH files AS (
+    SELECT arrival_file, md5(string_agg(row_hash, ',' ORDER BY row_hash)) AS content
+    FROM (SELECT arrival_file, md5(CAST(row({", ".join(YELLOW_SCHEMA.fieldNames())}) AS VARCHAR)) AS row_hash
+          FROM trip_arrivals)
+    GROUP BY arrival_file
+),
+raw AS (
+    SELECT 'yellow' AS fleet, '2024-04' AS month, VendorID, tpep_pickup_datetime AS pickup_datetime,
+           tpep_dropoff_datetime AS dropoff_datetime, PULocationID, DOLocationID, trip_distance, fare_amount,
+           total_amount, CAST(passenger_count AS DOUBLE) AS passenger_count,
+           TRY_CAST(payment_type AS INTEGER) AS payment_type,
+           (floor(epoch_us(tpep_dropoff_datetime) / 1e6) - floor(epoch_us(tpep_pickup_datetime) / 1e6)) / 60.0
+               AS duration_min
+    FROM trip_arrivals
+    WHERE arrival_file IN (SELECT min(arrival_file) FROM files GROUP BY content)
+),
+{_FLAGS}
+SELECT c.fleet, c.VendorID, c.pickup_datetime, c.dropoff_datetime, c.PULocationID, c.DOLocationID,
+       pu.Borough AS PUBorough, dz.Borough AS DOBorough, pu.Zone AS PUZone, dz.Zone AS DOZone,
+       c.trip_distance, c.fare_amount, c.total_amount, c.passenger_count, c.payment_type, c.duration_min, c.month
+FROM checked c
+LEFT JOIN zone_lookup pu ON c.PULocationID = pu.LocationID
+LEFT JOIN zone_lookup dz ON c.DOLocationID = dz.LocationID
+WHERE c.is_valid
+"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 REFERENCE_SQL = {
     "normalized_raw_trips": NORMALIZED_RAW_TRIPS,
@@ -517,4 +570,7 @@ REFERENCE_SQL = {
     "request_route_coverage": REQUEST_ROUTE_COVERAGE,
     "destination_candidates": DESTINATION_CANDIDATES,
     "arrival_kpi_drift": ARRIVAL_KPI_DRIFT,
+    "fleet_trips_under_way": FLEET_TRIPS_UNDER_WAY,
+    "request_distance_as_known": REQUEST_DISTANCE_AS_KNOWN,
+    "close_streamed_month": CLOSE_STREAMED_MONTH,
 }

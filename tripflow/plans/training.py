@@ -5,11 +5,13 @@ from __future__ import annotations
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.config import DEFAULT_MODEL, LABELS, ModelParams
+from tripflow.operators.features import trip_features, training_table
 from tripflow.operators.models import (
     TEST,
     TRAIN,
@@ -75,6 +77,41 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
     return spark.read.schema(METRICS_SCHEMA).parquet(lake.model_path("metrics", version))
 
 
+def backtest(silver: DataFrame, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Refit both models on a growing range of months and test each on the month that follows.
+
+    One row per label and month label but the first: counts of the rows fitted
+    (all earlier months) and tested (that month), and the errors of unfloored
+    predictions. Scaling is fitted with the model, so nothing of the tested month
+    or a later one enters it. Nothing is stored.
+    """
+    spark = silver.sparkSession
+    work_root(spark)
+    table = at_least_parallelism(training_table(trip_features(silver), "month")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["month"]: r["count"] for r in table.groupBy("month").count().collect()}
+        months = sorted(counts)
+
+        def tested(case: tuple[str, str]) -> tuple:
+            month, label = case
+            model = fit_regressor(table.filter(F.col("month") < month).drop("month"), label, params)
+            errors = regression_metrics(model.transform(table.filter(F.col("month") == month)), label).first()
+            return month, label, sum(n for m, n in counts.items() if m < month), counts[month], *errors
+
+        # Each fit is a chain of small jobs; several chains fill each other's gaps.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows = list(pool.map(tested, [(month, label) for month in months[1:] for label in LABELS]))
+    finally:
+        table.unpersist()
+    return spark.createDataFrame(rows, f"month string, {METRICS_SCHEMA}")
+
+
+def stored_metrics(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Held-out errors of the stored models (trained first if this lakehouse has none)."""
+    ensure_models(spark, lake)
+    return spark.read.schema(METRICS_SCHEMA).parquet(lake.model_path("metrics"))
+
+
 def ensure_models(spark: SparkSession, lake: Lakehouse) -> None:
     with lake.lock:
         if not all(map(lake.is_current, ("silver", "gold", "models"))):

@@ -9,6 +9,7 @@ is ingested again, except by the de-duplicating job.
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,7 @@ from tripflow.config import DEFAULT_RULES, CleaningRules
 from tripflow.functions.columns import event_time, per_km, wall_clock
 from tripflow.operators.cleaning import FLEET_TIME_COLUMNS, is_valid, normalize_fleet, trip_duration, valid_flag
 from tripflow.operators.features import calendar_features, fleet_indicator
+from tripflow.operators.models import score_trips
 from tripflow.sources.schemas import YELLOW_SCHEMA
 from tripflow.sources.tables import path_exists
 
@@ -78,6 +80,34 @@ def start_feature_sink(
     return _trigger(writer, available_now, trigger).start()
 
 
+def fare_check(features: DataFrame, fare_model: Transformer, error_limit: float) -> DataFrame:
+    """Each trip's fare beside the expected one; ``suspicious`` if they differ by more than ``error_limit``.
+
+    Works on a stream and on a table alike; the model is only applied.
+    """
+    scored = score_trips(features, fare_model)
+    return scored.select(
+        "PULocationID", "DOLocationID", "pickup_datetime", "trip_distance", "fare_amount", "pred_fare",
+        F.lit(float(error_limit)).alias("error_limit"),
+        (F.abs(F.col("fare_amount") - F.col("pred_fare")) > F.lit(float(error_limit))).alias("suspicious"),
+    )
+
+
+def start_fare_check(
+    features: DataFrame,
+    fare_model: Transformer,
+    error_limit: float,
+    path: str,
+    checkpoint: str,
+    available_now: bool = False,
+    trigger: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """Append the fare check of arriving trips to a table; a restart goes on after the last committed batch."""
+    checked = fare_check(features, fare_model, error_limit)
+    writer = checked.writeStream.format("parquet").outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, trigger).start()
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state in RocksDB on local disk instead of the JVM heap.
 
