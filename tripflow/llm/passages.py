@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,6 +171,26 @@ class Gathered:
     content: list[bytes]
 
 
+NUMBERS = {"anchor": np.uint32, "doc": np.int64, "tag": np.int16, "at": np.int32, "size": np.int32}
+
+
+def packed(numbers: list[np.ndarray], text: np.ndarray) -> bytes:
+    """Some pieces in little space: their ``NUMBERS``, first all lowest bytes of each kind and so on, then their text."""
+    planes = [x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in numbers]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join([len(numbers[0]).to_bytes(4, "little"), *planes, text.tobytes()]))
+
+
+def unpacked(data: bytes) -> Iterator[np.ndarray | bytes]:
+    """The numbers and the text of :func:`packed`."""
+    data = zstandard.ZstdDecompressor().decompress(data)
+    count, at = int.from_bytes(data[:4], "little"), 4
+    for kind in map(np.dtype, NUMBERS.values()):
+        planes = np.frombuffer(data, np.uint8, count * kind.itemsize, at).reshape(kind.itemsize, count)
+        yield np.ascontiguousarray(planes.T).view(kind).ravel()
+        at += planes.size
+    yield data[at:]
+
+
 def covered_spans(docs: DataFrame, unit: Unit, examine: Callable[[Gathered], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
     """Spans (doc, tag, spans) that ``examine`` finds covered, from ``docs`` (doc, tag, text).
 
@@ -197,25 +218,21 @@ def covered_spans(docs: DataFrame, unit: Unit, examine: Callable[[Gathered], tup
                 text = tokens.data[np.repeat(low - ends[:-1], sizes) + np.arange(ends[-1])]
                 border = np.searchsorted(bucket(pieces.anchor[chosen], bits), np.arange((1 << bits) + 1))
                 used = np.flatnonzero(np.diff(border))
-                edges = pa.array(np.append(border[used], len(chosen)).astype(np.int32))
-                lists = [
-                    pa.ListArray.from_arrays(edges, pa.array(x))
-                    for x in (
-                        (pieces.anchor[chosen] >> np.uint64(22)).astype(np.uint32).view(np.int32),
-                        rows.column(1).to_numpy(zero_copy_only=False)[owner],
-                        rows.column(2).to_numpy(zero_copy_only=False)[owner],
-                        (begin - tokens.first[owner] + before).astype(np.int32),
-                        sizes.astype(np.int32),
-                    )
-                ]
-                joined = pa.array([text[ends[border[b]] : ends[border[b + 1]]].tobytes() for b in used], pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *lists, joined], ["bucket", "anchor", "doc", "tag", "at", "size", "text"])
+                numbers = (
+                    (pieces.anchor[chosen] >> np.uint64(22)).astype(np.uint32),
+                    rows.column(1).to_numpy(zero_copy_only=False)[owner],
+                    rows.column(2).to_numpy(zero_copy_only=False)[owner],
+                    (begin - tokens.first[owner] + before).astype(np.int32),
+                    sizes.astype(np.int32),
+                )
+                parts = [packed([x[border[b] : border[b + 1]] for x in numbers], text[ends[border[b]] : ends[border[b + 1]]]) for b in used]
+                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(parts, pa.binary())], ["bucket", "pieces"])
 
     def look(table: pa.Table) -> pa.Table:
-        flat = {n: table.column(n).combine_chunks().flatten().to_numpy() for n in ("anchor", "doc", "tag", "at", "size")}
-        text = table.column("text").to_pylist()
-        joined = memoryview(b"".join(text))
-        del text
+        *numbers, texts = zip(*(unpacked(x.as_py()) for x in table.column("pieces")), strict=True)
+        flat = {name: np.concatenate(x) for name, x in zip(NUMBERS, numbers, strict=True)}
+        joined = memoryview(b"".join(texts))
+        del texts
         ends = np.concatenate([[0], np.cumsum(flat["size"], dtype=np.int64)])
         order = np.argsort(flat["anchor"], kind="stable")
         anchors = flat["anchor"][order]
@@ -231,7 +248,7 @@ def covered_spans(docs: DataFrame, unit: Unit, examine: Callable[[Gathered], tup
         at = flat["at"][piece]
         return pa.table({"doc": flat["doc"][piece], "tag": flat["tag"][piece], "begin": (at + begin).astype(np.int32), "end": (at + end).astype(np.int32)})
 
-    sent = docs.select("text", "doc", "tag").mapInArrow(run, "bucket int, anchor array<int>, doc array<long>, tag array<short>, at array<int>, size array<int>, text binary")
+    sent = docs.select("text", "doc", "tag").mapInArrow(run, "bucket int, pieces binary")
     found = sent.groupBy("bucket").applyInArrow(look, "doc long, tag short, begin int, end int")
     return found.groupBy("doc", "tag").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
 
