@@ -8,7 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.config import LABELS
 from tripflow.operators.deliveries import distinct_deliveries
+from tripflow.operators.geo import route_distance_matrix
 from tripflow.operators.tracking import reported_twice
 from tripflow.plans import backfill, batch, increments, queries, training
 from tripflow.sources.tables import late_files
@@ -113,3 +115,33 @@ def test_backtest_fits_on_earlier_months_only(spark, data_root):
         (m, label, sum(n for other, n in counts.items() if other < m), counts[m]) for m in sorted(counts)[1:] for label in ("duration_min", "fare_amount")
     ]
     assert all(r["mae"] <= r["rmse"] for r in rows)
+
+
+def test_distance_matrix_joins_known_routes(spark):
+    rng = random.Random(4)
+    zones = list(range(1, 26))
+    known = {(a, b): round(rng.uniform(0.5, 20), 2) for a, b in zip(zones, zones[1:18], strict=False)} | {(a, b): 3.0 + a for a, b in zip(rng.choices(zones[:20], k=25), rng.choices(zones[:20], k=25), strict=True) if a != b}
+    best = dict(known)
+    for via in zones:
+        for a in zones:
+            for b in zones:
+                if a != b and (a, via) in best and (via, b) in best:
+                    best[a, b] = min(best.get((a, b), 1e9), best[a, via] + best[via, b])
+    routes = spark.createDataFrame([(*k, v) for k, v in known.items()] + [(1, 0, 0.1), (0, 25, 0.1)], "PULocationID int, DOLocationID int, dist_media_miles double")
+    got = {(r[0], r[1]): (round(r[2], 6), r[3]) for r in route_distance_matrix(spark.createDataFrame([(z,) for z in zones], "LocationID int"), routes).collect()}
+    assert got == {(a, b): (known[a, b], "known") if (a, b) in known else (round(best[a, b], 6), "chained") if (a, b) in best else (5.0, "default") for a in zones for b in zones if a != b}
+
+
+def test_new_models_take_over_and_old_ones_can_be_restored(spark, data_root):
+    data_dir, place = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="tripflow-retrained-")
+    rows = queries.retrain_on_closed_month(spark, data_dir, place).collect()
+    sources = queries.gold_training_table(spark, data_dir).count() + queries.close_streamed_month(spark, data_dir).count()
+    assert {r["label"] for r in rows} == set(LABELS) and len({(r["n_train"], r["n_test"]) for r in rows}) == 1
+    assert rows[0]["n_train"] + rows[0]["n_test"] == sources and all(r["old_rmse"] > 0 and r["new_rmse"] > 0 for r in rows)
+    lake = lakehouse(spark, data_dir)
+    stored = backfill.place_of_its_own(spark, lake, "", place)
+    stored.is_current("models")
+    new, old = stored.version("models"), lake.version("models")
+    assert new != old and training.load_model(stored.model_path(LABELS[0])).stages
+    training.put_into_production(stored, old)
+    assert training.load_model(stored.model_path(LABELS[0])).stages[-1].toDebugString == training.load_model(lake.model_path(LABELS[0])).stages[-1].toDebugString

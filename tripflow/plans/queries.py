@@ -327,6 +327,11 @@ def zone_pair_great_circle(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.zone_pair_great_circle(_points(spark, data_dir))
 
 
+def route_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A driving distance for every ordered pair of zones: known, joined from known routes, or the fallback."""
+    return geo.route_distance_matrix(_zones(spark, data_dir), _routes(spark, data_dir))
+
+
 def trip_great_circle_miles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line zone-to-zone miles of every clean trip."""
     return geo.trip_great_circle_miles(_silver(spark, data_dir), _points(spark, data_dir))
@@ -398,6 +403,21 @@ def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.backtest(_silver(spark, data_dir).unionByName(closed)).select("month", "label", "n_train", "n_test", "rmse", "mae", "r2")
 
 
+def retrain_on_closed_month(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Both models refitted with the streamed month and put into production, beside the errors of their predecessors.
+
+    The models lie at ``location``; without one, in a place of its own, where the
+    models of this data folder are copied first.
+    """
+    lake = lakehouse(spark, data_dir)
+    place = backfill.place_of_its_own(spark, lake, "retrained", location)
+    place.is_current("models")  # reads which version is in production there
+    if not place.version("models"):
+        training.copy_models(spark, lake, place)
+    month = training_table(_features(close_streamed_month(spark, data_dir)))
+    return training.retrain(spark, place, batch.gold(spark, lake, batch.GOLD_FEATURES), month)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch cleaning, Gold build and model training in order; one status row per stage."""
     return refresh.full_refresh(spark, lakehouse(spark, data_dir))

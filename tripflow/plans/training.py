@@ -71,9 +71,7 @@ def train_models(spark: SparkSession, lake: Lakehouse, params: ModelParams = DEF
         metrics.coalesce(1).write.parquet(lake.model_path("metrics", version))
     finally:
         split.unpersist()
-    with lake.lock:
-        lake.record("models", complete=True, version=version)
-        lake.loaded.clear()
+    put_into_production(lake, version)
     return spark.read.schema(METRICS_SCHEMA).parquet(lake.model_path("metrics", version))
 
 
@@ -106,6 +104,58 @@ def backtest(silver: DataFrame, params: ModelParams = DEFAULT_MODEL) -> DataFram
     return spark.createDataFrame(rows, f"month string, {METRICS_SCHEMA}")
 
 
+def put_into_production(lake: Lakehouse, version: str) -> None:
+    """Make a stored version of the models the one that is loaded; earlier versions stay and can be restored the same way."""
+    with lake.lock:
+        lake.record("models", complete=True, version=version)
+        lake.loaded.clear()
+
+
+def retrain(spark: SparkSession, lake: Lakehouse, known: DataFrame, month: DataFrame, params: ModelParams = DEFAULT_MODEL) -> DataFrame:
+    """Refit both models with a new month of training rows and put them into production.
+
+    They learn from all ``known`` rows and the month's training side, and are
+    compared with their predecessors in ``lake`` on its test side, which neither
+    has seen. The new models take over whatever their errors; the version before
+    stays stored.
+    """
+    work_root(spark)
+    old = {label: load_model(lake.model_path(label)) for label in LABELS}
+    version = str(time.time_ns())
+    split, train_side, test = split_train_test(month.select(*known.columns), params)
+    train = at_least_parallelism(known.unionByName(train_side)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_train, n_test = train.count(), test.count()
+        test.write.parquet(lake.model_path("holdout", version))
+
+        def compared(label: str) -> tuple:
+            model = fit_regressor(train, label, params)
+            persist_model(model, lake.model_path(label, version))
+            errors = [regression_metrics(m.transform(test), label).first() for m in (old[label], model)]
+            return label, n_train, n_test, errors[0]["rmse"], *errors[1]
+
+        with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
+            rows = list(pool.map(compared, LABELS))
+    finally:
+        train.unpersist()
+        split.unpersist()
+    found = spark.createDataFrame(rows, "label string, n_train bigint, n_test bigint, old_rmse double, rmse double, mae double, r2 double")
+    found.drop("old_rmse").coalesce(1).write.parquet(lake.model_path("metrics", version))
+    put_into_production(lake, version)
+    return found.select("label", "n_train", "n_test", "old_rmse", F.col("rmse").alias("new_rmse"))
+
+
+def copy_models(spark: SparkSession, source: Lakehouse, target: Lakehouse) -> None:
+    """Store the production models of one lakehouse in another, with their held-out rows and errors, and use them there."""
+    ensure_models(spark, source)
+    version = source.version("models")
+    for label in LABELS:
+        persist_model(load_model(source.model_path(label)), target.model_path(label, version))
+    for part in ("holdout", "metrics"):
+        spark.read.parquet(source.model_path(part)).write.mode("overwrite").parquet(target.model_path(part, version))
+    put_into_production(target, version)
+
+
 def stored_metrics(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """Held-out errors of the stored models (trained first if this lakehouse has none)."""
     ensure_models(spark, lake)
