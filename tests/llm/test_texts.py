@@ -116,3 +116,13 @@ for licence, name, version in [
 @pytest.mark.parametrize("licence", NOTICES)
 def test_standard_notices_name_their_licence(licence):
     assert licences.licences_in(f"Some text.\n\n{NOTICES[licence]}\n\nMore text.") == [licence]
+
+
+def test_documents_may_have_columns_named_like_the_labels(spark):
+    rng = random.Random(5)
+    # Made-up texts; "grudge" stands for a toxic word.
+    rows = [(i, " ".join(rng.choices(["tea", "rain", "book", "lamp"], k=20)) + (" grudge" if i % 4 == 0 else ""), "x", 1) for i in range(400)]
+    docs = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id long, text string, toxic string, p int")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 400, 2)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] for r in toxicity.scored_documents(docs, labels).collect()}
+    assert len(got) == 401 and min(got[i] for i in range(0, 400, 4)) > max(got[i] for i in range(1, 400, 4))

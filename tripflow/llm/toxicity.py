@@ -92,6 +92,7 @@ def telling_words(sample: DataFrame, training: Training) -> dict[str, int]:
 
 def fit(docs: DataFrame, labels: DataFrame, training: Training = Training(), id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from ``docs`` and the rows of ``labels`` (``id_col``, toxic); without toxic texts every score is low."""
+    docs = docs.select(id_col, text_col)
     marks = labels.where("toxic is not null").groupBy(id_col).agg(F.max("toxic").alias("toxic"))
     prior_row = docs.select(id_col).join(marks, id_col).agg(F.avg("toxic").alias("share"), F.sum("toxic").alias("n")).first()
     prior, n_toxic = float(prior_row["share"] or 0), int(prior_row["n"] or 0)
@@ -101,7 +102,8 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training(), id_
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("toxicity sample")), F.lit(1_000_000)) / 1_000_000
     chosen = docs.select(id_col).join(marks.where("toxic = 1"), id_col, "left").select(F.col(id_col), F.col("toxic").isNotNull().alias("toxic"))
     chosen = chosen.where((F.col("toxic") & (chance * n_toxic < training.positives)) | (~F.col("toxic") & (chance * n_docs < training.unlabelled)))
-    sample = docs.join(chosen, id_col).select("toxic", F.col(text_col).cast("string")).checkpoint()
+    # About as many ids as there are positives and unlabelled texts in the sample, however large the corpus is.
+    sample = docs.join(F.broadcast(chosen), id_col).select("toxic", F.col(text_col).cast("string")).checkpoint()
     words = telling_words(sample, training)
 
     def make():
