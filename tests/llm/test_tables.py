@@ -189,3 +189,23 @@ def test_rows_without_an_id_are_documents_of_their_own(spark):
     rows = [(None, "".join(rng.choices("abcdefgh", k=120)), "a", 0.0) for _ in range(2000)]
     kept = suffixes.without_repeats(spark.createDataFrame([*rows, (5, rows[0][1], "a", 0.0)], SCHEMA), carried="source")
     assert {(r["doc_id"], bytes(r["kept"]).decode(), r["source"]) for r in kept.collect()} == {(None, r[1], "a") for r in rows[1:]} | {(5, rows[0][1], "a"), (None, "", "a")}
+
+
+def test_base_counts_equal_those_of_a_plain_count(spark):
+    rng = random.Random(9)
+    words = ["ab", "cé#", "$", "<x>", "a b", "漢字", "%%"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", " ", "\n", "\t", "\r\n", "\n\n"]) for _ in range(rng.randint(0, 130))) for _ in range(150)]
+    rows = [(n, t, rng.choice(["s", None]), None) for n, t in enumerate([*texts, None, "", " \n \n", "same line\nsame line\nsame line"])]
+    got = {r["doc_id"]: r for r in lines.judged(spark.createDataFrame(rows, SCHEMA)).collect()}
+    spaces = " \t\n\v\f\r"
+    for doc, text, *_ in rows:
+        text = text or ""
+        own = "".join(" " if c in spaces else c for c in text).split(" ")
+        own = [w for w in own if w]
+        full = [line for line in text.split("\n") if line.strip(spaces)]
+        windows = [tuple(own[i : i + 3]) for i in range(len(own) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        expected = (len(own), sum(map(len, own)), sum(text.count(c) for c in "#*$%&|<>"), len(full) - len(set(full)), len(repeated))
+        r = got[doc]
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == expected, doc
+        assert r["base_failed"] == (len(own) < 50 or 100 * len(repeated) > 50 * len(own))
