@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,47 @@ def test_articles_in_several_containers_are_whole():
     assert pages.main_text(page) == " ".join(parts)
 
 
+PARAGRAPHS = "<p>Some text, with points. More of it, so that it is long enough.</p>" * 2
+ARTICLE = " ".join(["Some text, with points. More of it, so that it is long enough."] * 2)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="has-sidebar">{PARAGRAPHS}<div class="sidebar">Look, here.</div></div>',
+        f'<div class="widget">{PARAGRAPHS}</div>',
+        f'<form id="aspnetForm"><div><a href="/">Home</a></div><div>{PARAGRAPHS}</div></form>',
+        f"<div><p>A teaser, to be read, please.</p></div><article>{PARAGRAPHS}</article>",
+        f'<article>{PARAGRAPHS}<div class="comments"><p>{"First, I say. " * 50}</p></div></article>',
+    ],
+)
+def test_marks_and_frames_around_an_article(page):
+    assert pages.main_text(f"<body>{page}</body>") == ARTICLE
+
+
+def test_path_scores_choose_the_text_where_no_tag_names_it():
+    page = f"<body><div><a>One</a> <a>Two</a></div><div>{PARAGRAPHS}</div><div><span>Imprint</span></div></body>"
+    assert pages.main_text(page) == ARTICLE
+    assert pages.main_text(page, threshold=0) == f"{ARTICLE} Imprint"
+
+
+@pytest.mark.parametrize("piece", ["<b>x", "<div ", '<a "', "<p></q>", "<script>", "<b><p></p>", "<!--", "<"])
+def test_broken_markup_takes_linear_time(piece):
+    def seconds(times):
+        start = time.process_time()
+        pages.main_text(piece * times)
+        return time.process_time() - start
+
+    assert seconds(40_000) < 16 * max(seconds(5_000), 0.02)  # the square would be 64 times as much
+
+
+def test_pages_of_a_table(spark):
+    html = f"<article>{PARAGRAPHS}</article>"
+    rows = spark.createDataFrame([(1, "u", html, 9), (1, "u", html, 9), (None, None, None, 9), (2, "v", "", 9)], "page_id long, url string, html string, text int")
+    assert sorted(map(tuple, pages.extract(rows).collect()), key=str) == sorted([(1, "u", ARTICLE, len(ARTICLE))] * 2 + [(None, None, "", 0), (2, "v", "", 0)], key=str)
+    assert pages.extract(rows.where("false")).count() == 0
+
+
 def test_licences_by_the_order_of_their_sentences():
     assert licences.licences_in("Text.\nLicensed under the Apache License, Version 2.0. More.") == ["Apache-2.0"]
     assert licences.licences_in("All rights reserved.") == ["proprietary"]
