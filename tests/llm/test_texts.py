@@ -168,3 +168,29 @@ def test_documents_may_have_columns_named_like_the_labels(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 400, 2)], "doc_id long, toxic int")
     got = {r["doc_id"]: r["score"] for r in toxicity.scored_documents(docs, labels).collect()}
     assert len(got) == 401 and min(got[i] for i in range(0, 400, 4)) > max(got[i] for i in range(1, 400, 4))
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)", ["GPL-2.0", "BSD"]),
+        ("It is licensed under the MIT license or the Apache License, Version 2.0", ["MIT", "Apache-2.0"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Dual licensed under the MIT and Apache 2.0 licenses.", ["MIT", "Apache-2.0"]),
+        ("This is licensed under the MIT license found in the LICENSE file in the root.", ["MIT"]),
+        ("Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
+        ("This is not licensed under the MIT license.", []),
+        ("It isn't licensed under the MIT license or the Apache License, Version 2.0.", []),
+        ("It is no longer available under the MIT license.", []),
+        ("We compared the MIT license and the Apache License, Version 2.0.", []),
+    ],
+)
+def test_short_joined_and_denied_notices(text, expected):
+    assert licences.licences_in(text) == expected
+
+
+def test_licences_of_a_table(spark):
+    docs = spark.createDataFrame([(1, "SPDX-License-Identifier: MIT", 0), (None, None, 0), (2, "", 0)], "doc_id long, text string, licences int")
+    assert {r["doc_id"]: r["licences"] for r in licences.scan(docs).collect()} == {1: ["MIT"], None: [], 2: []}
+    assert licences.scan(docs.where("false")).count() == 0

@@ -42,7 +42,7 @@ for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
         spelled = {words, words.replace("ShareAlike", "Share Alike").replace("NonCommercial", "Non-Commercial").replace("NoDerivatives", "NoDerivs")}
         NAMES[f"CC-{kind}-{version}"] = [f"CC {kind} {version}"] + [
             f"Creative Commons {name} {version}{where}{after}" for name in spelled for where in ("", " International", " Unported", " Generic") for after in ("", " License", " Licence")
-        ]
+        ] + [f"Creative Commons {name} {licence} {version}" for name in spelled for licence in ("License", "Licence")]
 NAMING = [f"{verb} under" for verb in ("licensed", "released", "distributed", "published", "available")] + ["subject to the terms of"]
 
 # Other known sentences: identifier, then its wordings in full or as they are commonly shortened.
@@ -107,8 +107,11 @@ RULES = [
 ]
 # A reservation right before a licence belongs to its copyright line.
 RULES = [(name, ["reserved", *rule]) for name, rule in RULES] + RULES + [("proprietary", ["reserved"])]
+# What can follow a licence's name within its sentence, and words that turn its meaning round.
+FOLLOWING = r"(?:or|and|with|at|as|in|by|for|if|unless|that|which|see|found|included|contained|available)\b"
+DENIED = r"\b(?:not|never|longer|nor|\w+n['\u2019]t)"
 NAMED = r"(?:licensed|released|distributed|published|available)\s+under\b|subject\s+to\s+the\s+terms\b"
-BORDER = regex.compile(rf"\n+|(?<=[.!?;:,)])\s+|\s+(?=\()|\s+[-\u2013\u2014]+\s+|(?<!\bnot)\s+(?={NAMED})", regex.I)
+BORDER = regex.compile(rf"\n+|(?<=[.!?;:,)])\s+|\s+(?=\()|\s+[-\u2013\u2014]+\s+|(?<!{DENIED})\s+(?={NAMED})|(?<=\b(?:licen[cs]es?|only|later|clause|mit|bsd|isc|cc0)|\d)\s+(?={FOLLOWING})", regex.I)
 OTHER = regex.compile(r"[^a-z0-9]+")
 
 
@@ -117,8 +120,14 @@ def normal(sentence: str) -> str:
     return OTHER.sub(" ", sentence.lower()).strip()
 
 
+MORE = " more"
+
+
 def sentence_tree() -> dict:
-    """The known sentences word by word; the key "" holds the identifier of a sentence that ends there."""
+    """The known sentences word by word; the key "" holds the identifier of a sentence that ends there.
+
+    Under ``MORE`` is what names a further licence right after another one.
+    """
 
     def add(tree: dict, sentence: str) -> dict:
         for word in normal(sentence).split():
@@ -128,9 +137,15 @@ def sentence_tree() -> dict:
     tree, names = {}, {}
     for name, wordings in NAMES.items():
         for wording in [*wordings, name]:
-            add(names, wording)[""] = name
-            add(names, f"{wording} (the \"License\")")[""] = name
-    names |= {"the": names, "a": names, "an": names, "terms": {"of": names}}
+            for after in ("", " (the \"License\")", " licenses", " licences"):
+                add(names, wording + after)[""] = name
+            if wording.startswith("Creative Commons"):  # also a title of its own
+                add(tree, wording)[""] = name
+        for after in ("only", "or later"):  # as in SPDX identifiers
+            add(names, f"{name} {after}")[""] = name
+    names |= {"the": names, "a": names, "an": names, "either": names, "both": names, "of": names, "terms": {"of": names}}
+    add(tree, "SPDX-License")["identifier"] = names
+    tree[MORE] = {"or": names, "and": names}
     for opening in NAMING:
         *first, last = opening.split()
         add(tree, " ".join(first))[last] = names
@@ -146,9 +161,10 @@ TREE = sentence_tree()
 def sentences_in(text: str) -> list[str]:
     """Identifiers of the known sentences of a text, in order; a sentence may run over clause and line borders."""
     parts = [p.split() for p in map(normal, BORDER.split(text)) if p]
-    found, at = [], 0
+    found, at, named = [], 0, -1
     while at < len(parts):
-        node, end, best = TREE, at, None
+        further = at == named and parts[at][0] in TREE[MORE]
+        node, end, best = TREE[MORE] if further else TREE, at, None
         while end < len(parts):
             for word in parts[end]:
                 node = node.get(word)
@@ -162,6 +178,7 @@ def sentences_in(text: str) -> list[str]:
         if best:
             found.append(best[0])
             at = best[1]
+            named = at if best[0] in NAMES else -1
         else:
             at += 1
     return found
