@@ -127,6 +127,36 @@ def test_passages_that_many_items_share_are_found_without_the_question(spark):
     assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(1, n) for n in range(8)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "Paris", 2: "two words", 3: "法国的首都是哪里？", 4: "ประเทศไทยอยู่ที่ไหน"}
+    texts = ["paris!", "He went to Paris, in two words.", "Two words", f"今天天气很好。{items[3]}我们走吧。", f"คำ {items[4]} คำ", "今天天气很好。我们走吧。"]
+    docs = spark.createDataFrame([(n, t, None, None) for n, t in enumerate(texts)], SCHEMA)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["share"]) for r in found.collect()} == {(0, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 4, 1.0)}
+
+
+def test_leaks_among_common_words_equal_a_full_alignment():
+    rng, search = random.Random(5), decontaminate.Search()
+    common = [f"w{int(1.5 ** rng.uniform(0, 17))}" for _ in range(5000)]  # a few words make up most of the text
+
+    def run(size):
+        start = rng.randrange(len(common) - size)
+        return rng.sample(common[start : start + size], size)
+
+    items = [run(rng.randint(12, 40)) for _ in range(60)]
+    known = decontaminate.prepared(list(range(60)), [" ".join(item) for item in items], search)
+    expected = 0
+    for _ in range(60):
+        copied = [w if rng.random() > 0.06 else "edited" for w in rng.choice(items)]
+        text = run(80) + copied + run(80)
+        words = decontaminate.words_of(decontaminate.normal(pa.array([" ".join(text)]))).hashes
+        want = {n: share for n, own in enumerate(known.words) if (share := decontaminate.align(own, words)[0] / (2 * len(own))) >= 0.6}
+        got = {n: share for n, share, _ in decontaminate.leaks_in(words, known, search)}
+        assert want.items() <= got.items()
+        expected += len(want)
+    assert expected >= 55
+
+
 def test_lines_that_many_documents_share_are_removed(spark, nothing):
     own = [" ".join(f"d{n}w{i}" for i in range(60)) for n in range(6)]
     shared = " ".join(f"s{i}" for i in range(100))

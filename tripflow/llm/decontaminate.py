@@ -1,8 +1,9 @@
 """Find benchmark items in training text, also after edits.
 
-The word runs of the items are seeds. Documents that hold seeds of an item are
-aligned with it by the Smith-Waterman recurrence over words, and the alignment
-score, as a share of the item's own, says how much of the item the document holds.
+Rare word runs, spread over each item, are its seeds. Documents that hold a seed
+of an item are aligned with it by the Smith-Waterman recurrence over words, and the
+alignment score, as a share of the item's own, says how much of the item the
+document holds.
 """
 
 from __future__ import annotations
@@ -12,33 +13,42 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrow import slices
-from tripflow.llm.words import windows, words_of
+from tripflow.llm.words import text_bytes, windows, words_of
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+SIEVE_BITS = 24
+# Scripts written without spaces; their first letters are U+0E00 and later, of three bytes or more.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 @dataclass(frozen=True)
 class Search:
-    """``seed_words`` neighbouring words make a seed.
+    """``seed_words`` neighbouring words make a run.
 
+    The rarest of each ``spread`` neighbouring runs of an item is a seed, so that
+    ``seed_words + spread - 1`` unchanged words in a row always hold one.
     Alignments that reach ``least_share`` of an item's full score count as leaks.
     Items are searched in blocks of ``block_items``, which bounds what every task holds.
     """
 
     seed_words: int = 3
+    spread: int = 3
     least_share: float = 0.5
     block_items: int = 20_000
 
 
 def normal(texts: pa.Array) -> pa.Array:
-    """Lower-case letters and digits; everything else separates words."""
-    import pyarrow.compute as pc
-
-    return pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
+    """Lower-case letters, marks and digits; everything else separates words, and so does each letter of a script without spaces."""
+    texts = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM\pN]+", " ")
+    if (text_bytes(texts)[0] >= 0xE0).any():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return texts
 
 
 @dataclass(frozen=True)
@@ -49,21 +59,42 @@ class Items:
     seeds: np.ndarray  # sorted
     item: np.ndarray
     offset: np.ndarray
+    sieve: np.ndarray  # one bit for each value that the first bits of a seed can have
+    short: dict[bytes, list[int]]  # items of fewer words than a run, by all their words
 
 
 def prepared(ids: list[int], texts: list[str], search: Search) -> Items:
-    """All seeds of some benchmark items, also those that many items share, as a document may hold just the shared part."""
+    """Some benchmark items with their seeds. A run is as rare as its words are in these items."""
     words = words_of(normal(pa.array(texts, pa.string())))
     own = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-    seeds, item, offset = [], [], []
+    _, word, count = np.unique(words.hashes, return_inverse=True, return_counts=True)
+    common = np.log(count)[word]
+    seeds, item, offset, short = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], {}
     for n, hashes in enumerate(own):
-        found = windows(hashes, search.seed_words)
-        seeds.append(found)
-        item.append(np.full(len(found), n))
-        offset.append(np.arange(len(found)))
+        runs = windows(hashes, search.seed_words)
+        if not len(runs):
+            if len(hashes):
+                short.setdefault(hashes.tobytes(), []).append(n)
+            continue
+        at = np.arange(len(runs))
+        if len(runs) > search.spread:
+            ease = sliding_window_view(common[words.first[n] : words.first[n + 1]], search.seed_words).sum(axis=1)
+            near = sliding_window_view(ease, search.spread)
+            at = np.unique(near.argmin(axis=1) + at[: len(near)])
+        seeds.append(runs[at])
+        item.append(np.full(len(at), n))
+        offset.append(at)
     seeds, item, offset = (np.concatenate(x) for x in (seeds, item, offset))
     order = np.argsort(seeds, kind="stable")
-    return Items(np.array(ids), own, words.counts(), seeds[order], item[order], offset[order])
+    bits = np.zeros(1 << SIEVE_BITS, bool)
+    bits[seeds >> np.uint64(64 - SIEVE_BITS)] = True
+    return Items(np.array(ids), own, words.counts(), seeds[order], item[order], offset[order], np.packbits(bits), short)
+
+
+def seed_places(runs: np.ndarray, items: Items) -> np.ndarray:
+    """Places of the runs whose first bits are those of a seed."""
+    bit = runs >> np.uint64(64 - SIEVE_BITS)
+    return np.flatnonzero(items.sieve[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8) & 128)
 
 
 def entries(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -72,17 +103,6 @@ def entries(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.repeat(low - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def possible_items(words: np.ndarray, runs: np.ndarray, items: Items, search: Search) -> np.ndarray:
-    """Items that share a seed with a text and have enough of their words in it to reach the least share."""
-    distinct = np.unique(runs)
-    found = np.unique(items.item[entries(np.searchsorted(items.seeds, distinct), np.searchsorted(items.seeds, distinct, "right"))])
-    if not len(found):
-        return found
-    sizes = items.sizes[found]
-    present = np.isin(np.concatenate([items.words[i] for i in found]), words)
-    return found[np.add.reduceat(present, np.cumsum(sizes) - sizes, dtype=np.int64) >= search.least_share * sizes]
-
-
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Best local alignment score of two word sequences, and the end of it in ``text``."""
     best, where = 0, 0
@@ -101,15 +121,16 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def leaks_in(words: np.ndarray, items: Items, search: Search) -> Iterator[tuple[int, float, int]]:
     """(item number, share of its score, end of the alignment) for each item that a text holds."""
     runs = windows(words, search.seed_words)
-    if not len(runs) or not len(items.seeds):
+    if not len(runs):
+        for number in items.short.get(words.tobytes(), []):
+            yield number, 1.0, len(words)
         return
-    possible = possible_items(words, runs, items, search)
-    if not len(possible):
+    places = seed_places(runs, items)
+    low, high = (np.searchsorted(items.seeds, runs[places], side) for side in ("left", "right"))
+    entry = entries(low, high)
+    if not len(entry):
         return
-    own_seeds = np.flatnonzero(np.isin(items.item, possible))
-    low, high = (np.searchsorted(items.seeds[own_seeds], runs, side) for side in ("left", "right"))
-    entry = own_seeds[entries(low, high)]
-    item, start = items.item[entry], np.repeat(np.arange(len(runs)), high - low) - items.offset[entry]
+    item, start = items.item[entry], np.repeat(places, high - low) - items.offset[entry]
     order = np.lexsort((start, item))
     item, start = item[order], start[order]
     length = items.sizes[item]
@@ -120,7 +141,8 @@ def leaks_in(words: np.ndarray, items: Items, search: Search) -> Iterator[tuple[
         slack = len(own) // 2 + 2
         begin = max(0, int(start[a]) - slack)
         region = words[begin : int(start[b - 1]) + len(own) + slack]
-        if np.isin(own, region).sum() < search.least_share * len(own):  # even if all of these words matched, the score would be too low
+        present = set(region.tolist())
+        if sum(word in present for word in own.tolist()) < search.least_share * len(own):  # even if all of these words matched, the score would be too low
             continue
         score, end = align(own, region)
         share = score / (MATCH * len(own))
@@ -133,9 +155,10 @@ def leaks_in(words: np.ndarray, items: Items, search: Search) -> Iterator[tuple[
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (``id_col``, item_id, share, end_word) for each document and benchmark item found in it.
 
-    Null or empty texts and items match nothing, as do items of fewer words than
-    a seed. Repeated rows give repeated results. Other columns are not carried
-    along.
+    Null or empty texts and items match nothing. An item of fewer words than a run
+    is found where it is the whole document, since a word like "Paris" inside a
+    text is no copy. Repeated rows give repeated results. Other columns are not
+    carried along.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
