@@ -10,7 +10,7 @@ is ingested again, except by the de-duplicating job.
 from __future__ import annotations
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,13 +41,18 @@ FEATURE_COLUMNS = (
 )
 
 
-def stream_source(spark: SparkSession, path: str, schema=YELLOW_SCHEMA, max_files: int = 1) -> DataFrame:
-    """Watch a folder of Parquet trip files with a fixed schema; ``arrival_file`` is each row's file name."""
+def stream_source(spark: SparkSession, path: str, schema=YELLOW_SCHEMA, max_files: int = 1000) -> DataFrame:
+    """Watch a folder of Parquet trip files with a fixed schema.
+
+    ``arrival_file`` is each row's file name and ``arrived_at`` the file's time.
+    A micro-batch costs the same few jobs for one file as for many, so a backlog
+    is taken in large ones.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files)
         .parquet(path)
-        .withColumn("arrival_file", F.col("_metadata.file_name"))
+        .withColumns({"arrival_file": F.col("_metadata.file_name"), "arrived_at": F.col("_metadata.file_modification_time")})
     )
 
 
@@ -143,7 +148,7 @@ def start_dedup_sink(
     """
     pickup, dropoff = FLEET_TIME_COLUMNS[fleet]
     renamed = {pickup: "pickup_datetime", dropoff: "dropoff_datetime"}
-    source_cols = [renamed.get(c, c) for c in stream.columns if c != "arrival_file"]
+    source_cols = [renamed.get(c, c) for c in stream.columns if c not in ("arrival_file", "arrived_at")]
     groups = (
         cleaned_stream(stream, fleet, rules)
         .withColumn("_seen_at", F.current_timestamp())
@@ -210,8 +215,6 @@ def zone_hour_pickups_aggregate(features: DataFrame) -> DataFrame:
 
 def with_hour_share(counts: DataFrame) -> DataFrame:
     """Add each zone's share of its hour's pickups to a (small) table of per-zone, per-hour counts."""
-    from pyspark.sql import Window
-
     return counts.withColumn("hour_share", F.col("pickups") / F.sum("pickups").over(Window.partitionBy("hour")))
 
 
@@ -252,6 +255,22 @@ def start_file_audit(
     return _trigger(writer, available_now, trigger).start()
 
 
+def newest_before(trips: DataFrame, seen: str | None, files_back: int) -> DataFrame:
+    """Per file of a micro-batch, its own newest pickup and the newest one before it.
+
+    Before it are the files that arrived at least ``files_back`` places earlier,
+    and the earlier micro-batches, whose newest pickup is ``seen``.
+    """
+    files = trips.groupBy("arrival_file").agg(F.min("arrived_at").alias("arrived_at"), F.max("pickup_datetime").alias("newest_in_file"))
+    # One row per file, so a single ordered window is enough.
+    earlier = Window.orderBy("arrived_at", "arrival_file").rowsBetween(Window.unboundedPreceding, -files_back)
+    newest = F.greatest(F.max("newest_in_file").over(earlier), F.lit(seen).cast("timestamp_ntz"))
+    return files.select("arrival_file", "newest_in_file", newest.alias("newest_seen_before"))
+
+
+WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, PULocationID int, pickups bigint"
+
+
 def start_zone_pickup_windows(
     stream: DataFrame,
     path: str,
@@ -265,29 +284,41 @@ def start_zone_pickup_windows(
 ) -> StreamingQuery:
     """Clean pickups per zone in tumbling event-time windows, each written once it closes.
 
-    The watermark trails the newest pickup seen by ``lateness``; a window is
-    emitted (append mode) when the watermark passes its end, and rows that
-    arrive for an already closed window are not counted. State holds only
-    the open windows.
+    A window closes when a trip is picked up ``lateness`` after its end. Files
+    count in the order of their arrival, also within a micro-batch: trips for a
+    window that had closed before the previous file, or that an earlier
+    micro-batch has written, are left out. The windows
+    still open are kept beside the result, in a folder that readers of ``path``
+    skip; a replayed micro-batch starts from those of the one before it.
     """
     clean = cleaned_stream(stream, fleet, rules).withColumn("_event_time", event_time("pickup_datetime"))
-    counts = (
-        clean.withWatermark("_event_time", lateness)
-        .groupBy(F.window("_event_time", window).alias("w"), "PULocationID")
-        .agg(F.count(F.lit(1)).alias("pickups"))
-        .select(
-            wall_clock(F.col("w.start")).alias("window_start"),
-            wall_clock(F.col("w.end")).alias("window_end"),
-            "PULocationID",
-            "pickups",
+    spark = stream.sparkSession
+    allowed = F.expr(f"INTERVAL '{lateness}'")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        stored = f"{WINDOW_SCHEMA}, newest timestamp_ntz"
+        still_open = spark.read.schema(stored).parquet(f"{path}/_open/{batch_id - 1}") if batch_id else spark.createDataFrame([], stored)
+        seen = still_open.agg(F.max("newest").cast("string")).first()[0]
+        files = newest_before(batch, seen, files_back=2)
+        newest = F.greatest(*[F.lit(t).cast("timestamp_ntz") for t in (seen, files.agg(F.max("newest_in_file").cast("string")).first()[0])])
+        counts = (
+            batch.join(F.broadcast(files), "arrival_file")
+            .withColumn("w", F.window("_event_time", window))
+            .select(wall_clock(F.col("w.start")).alias("window_start"), wall_clock(F.col("w.end")).alias("window_end"), "PULocationID", "newest_seen_before")
+            .filter(F.col("newest_seen_before").isNull() | (F.col("window_end") > F.col("newest_seen_before") - allowed))
+            .groupBy("window_start", "window_end", "PULocationID")
+            .agg(F.count(F.lit(1)).alias("pickups"))
         )
-    )
-    writer = (
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
+        keys = ("window_start", "window_end", "PULocationID")
+        counts = counts.unionByName(still_open.drop("newest")).groupBy(*keys).agg(F.sum("pickups").alias("pickups")).persist()
+        try:
+            closed = F.col("window_end") <= newest - allowed
+            counts.filter(~closed).withColumn("newest", newest).write.mode("overwrite").parquet(f"{path}/_open/{batch_id}")
+            counts.filter(closed).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
+
+    writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now, trigger).start()
 
 
@@ -309,9 +340,10 @@ def start_late_arrival_report(
 ) -> StreamingQuery:
     """Per arriving file, clean trips picked up more than ``allowance_min`` before the newest trip of earlier files.
 
-    The newest pickup seen so far is read back from the report itself (the
-    maximum ``newest_in_file`` of earlier batches), so the report is its own
-    state: a replayed batch recomputes the same row and replaces it.
+    Files of one micro-batch count in the order of their arrival. The newest
+    pickup of earlier batches is read back from the report itself (the maximum
+    of ``newest_in_file``), so the report is its own state: a replayed batch
+    recomputes the same rows and replaces them.
     """
     clean = cleaned_stream(stream, fleet, rules)
     spark = stream.sparkSession
@@ -321,21 +353,20 @@ def start_late_arrival_report(
         if path_exists(spark, path):
             prev = spark.read.schema(LATE_REPORT_SCHEMA).parquet(path).filter(F.col("batch_id") < batch_id)
             seen = prev.agg(F.max("newest_in_file").cast("string")).first()[0]
-        # The wall-clock text becomes a timestamp_ntz again, whatever the time zones.
-        seen_col = F.lit(seen).cast("timestamp_ntz")
-        lateness = (F.unix_timestamp(seen_col) - F.unix_timestamp("pickup_datetime")) / 60.0
-        report = batch.groupBy("arrival_file").agg(
+        lateness = (F.unix_timestamp("newest_seen_before") - F.unix_timestamp("pickup_datetime")) / 60.0
+        report = batch.join(F.broadcast(newest_before(batch, seen, files_back=1)), "arrival_file").groupBy("arrival_file").agg(
             F.count(F.lit(1)).alias("clean_trips"),
             F.count_if(lateness > allowance_min).alias("late_trips"),
             F.max(F.when(lateness > allowance_min, lateness)).alias("max_lateness_min"),
-            F.max("pickup_datetime").alias("newest_in_file"),
+            F.first("newest_seen_before").alias("newest_seen_before"),
+            F.first("newest_in_file").alias("newest_in_file"),
         )
         report.select(
             "arrival_file",
             "clean_trips",
             "late_trips",
             "max_lateness_min",
-            seen_col.alias("newest_seen_before"),
+            "newest_seen_before",
             "newest_in_file",
         ).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
