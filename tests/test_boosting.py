@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from tripflow.operators import boosting
 from tripflow.operators.boosting import HistogramGBTRegressor
 
 
@@ -31,6 +32,15 @@ def test_predictions_equal_those_of_spark_ml(rows):
     assert abs(model.featureImportances.toArray() - expected.featureImportances.toArray()).max() < 1e-3
 
 
+def test_of_two_nodes_with_one_parent_only_the_smaller_is_counted(rows, monkeypatch):
+    counted = []
+    level_sums = boosting._level_sums
+    monkeypatch.setattr(boosting, "_level_sums", lambda state, splits, nodes, layout: counted.append(nodes) or level_sums(state, splits, nodes, layout))
+    HistogramGBTRegressor(**settings(maxIter=1)).fit(rows)
+    assert [len(nodes) for nodes in counted] == [1, 1, 2]
+    assert all(len(set(nodes // 2)) == len(nodes) for nodes in counted)
+
+
 def test_a_level_of_a_tree_takes_no_more_tasks_than_the_cluster_has_cores(spark, rows):
     from tripflow.config import ModelParams
     from tripflow.operators.models import fit_regressor
