@@ -143,6 +143,17 @@ def test_rankings_break_ties_by_zone_and_overlap(requests, zones, routes):
     assert r2 == [("cheapest", 4), ("priciest", 4)]
 
 
+def test_a_repeated_destination_search_is_one_question_and_answered_for_every_request(requests, zones, routes, models):
+    valid = whatif.valid_requests(whatif.validate_requests(whatif.resolve_request_zones(requests, zones), zones)).persist()
+    many = valid.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9)))).withColumn("request_id", F.col("request_id") + 1000 * F.col("copy")).drop("copy")
+    questions, asked = whatif.distinct_questions(many)
+    assert questions.count() == valid.count() and asked.count() == 10 * valid.count()
+    ranked = whatif.rank_destinations(whatif.destination_candidates(questions, zones, routes), models[0])
+    answers = asked.join(ranked.withColumnRenamed("request_id", "question_id"), "question_id").drop("question_id")
+    one_by_one = whatif.rank_destinations(whatif.destination_candidates(many, zones, routes), models[0])
+    assert sorted(answers.select(*one_by_one.columns).collect()) == sorted(one_by_one.collect())
+
+
 def test_floors_apply_but_null_stays_null(spark):
     raw = SQLTransformer(
         statement="SELECT *, CASE WHEN k = 1 THEN 2.0 ELSE NULL END AS pred__fare_amount, "

@@ -11,6 +11,9 @@ with the data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +42,10 @@ SCENARIO_COLUMNS = (
 )
 
 
+# What a search for destinations depends on.
+QUESTION_COLUMNS = ("PULocationID", "hour", "day_of_week", "month_num", "is_weekend", "fleet_int", "borough_filter")
+
+
 def zone_name_index(zones: DataFrame) -> DataFrame:
     """One row per zone name: the highest id holding it and the borough of the lowest.
 
@@ -174,6 +181,20 @@ def destination_candidates(
     return with_route_distance(pairs.drop("_scope"), routes, params)
 
 
+def distinct_questions(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The different destination searches among the requests, and which request asks which (``question_id``).
+
+    A search depends on the origin, hour, weekday, month, fleet and borough
+    filter alone. However many requests there are, these have a limited number of
+    combinations, each of which needs to be scored only once. A question has the
+    lowest ``request_id`` that asks it.
+    """
+    questions = valid.groupBy(*QUESTION_COLUMNS).agg(F.min("request_id").alias("request_id"))
+    keys = questions.select(F.col("request_id").alias("question_id"), *[F.col(c).alias(f"_{c}") for c in QUESTION_COLUMNS])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in QUESTION_COLUMNS])
+    return questions, valid.join(keys, same).select("request_id", "question_id")
+
+
 def scenarios(requests_with_distance: DataFrame) -> DataFrame:
     """The eight model features of each request, keyed by ``request_id``."""
     return requests_with_distance.select(*SCENARIO_COLUMNS)
