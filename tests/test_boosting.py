@@ -41,6 +41,25 @@ def test_of_two_nodes_with_one_parent_only_the_smaller_is_counted(rows, monkeypa
     assert all(len(set(nodes // 2)) == len(nodes) for nodes in counted)
 
 
+def test_models_of_several_labels_share_one_binning_and_equal_those_fitted_alone(spark, rows, monkeypatch):
+    from tripflow.config import FEATURES, LABELS, ModelParams
+    from tripflow.operators.models import fit_regressor, fit_regressors, prediction_column
+
+    trips = rows.select(
+        *[(F.col("a") if i % 2 else F.col("b") + i).alias(name) for i, name in enumerate(FEATURES)],
+        F.col("y").alias(LABELS[0]),
+        (F.col("a") * 3 + F.col("b")).alias(LABELS[1]),
+    )
+    packed, binned = boosting._packed, []
+    monkeypatch.setattr(boosting, "_packed", lambda *args: binned.append(args) or packed(*args))
+    together = fit_regressors(trips, LABELS, ModelParams(max_iter=3))
+    assert len(binned) == 1
+    for label in LABELS:
+        column = prediction_column(label)
+        alone = fit_regressor(trips, label, ModelParams(max_iter=3)).transform(trips).select(column).collect()
+        assert together[label].transform(trips).select(column).collect() == alone
+
+
 def test_a_level_of_a_tree_takes_no_more_tasks_than_the_cluster_has_cores(spark, rows):
     from tripflow.config import ModelParams
     from tripflow.operators.models import fit_regressor
